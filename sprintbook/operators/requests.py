@@ -77,27 +77,18 @@ def _sprint_items(v: Column) -> tuple[Column, Column]:
     return usable, F.coalesce(numbers, F.array().cast("array<int>"))
 
 
-def normalize_requests(log: DataFrame) -> DataFrame:
-    """Typed request rows: target ids, tribe, resource id and sprint flags, with a validity mark.
-
-    add: each ``sprints`` item becomes an integer (integers, truncated floats, booleans as 1/0,
-    digit strings); any other item makes the request invalid; numbers outside 1..6 are dropped.
-    replace: needs a non-blank ``tribe`` and an integer ``resource_id``; unsent flags are false.
-    edit: unsent flags stay NULL; ``resource_id`` is taken when it is an integer.
-    Invalid rows carry NULL flags.
-    """
+def _parsed_body() -> dict[str, Column]:
+    """Typed fields of the ``body`` column, as expressions over ``body`` and ``kind``."""
     v = F.try_parse_json(F.col("body"))
     is_object = F.coalesce(_vtype(v).startswith("OBJECT"), F.lit(False))
     kind = F.col("kind")
     usable, numbers = _sprint_items(v)
-
     tribe_v = F.variant_get(v, "$.tribe", "variant")
     tribe = F.when(_vtype(tribe_v) == "STRING", strip_ws(F.try_variant_get(tribe_v, "$", "string")))
     tribe = F.when(tribe != "", tribe)
     rid_v = F.variant_get(v, "$.resource_id", "variant")
     rid = F.when(_is_json_integer(rid_v, F.get_json_object(F.col("body"), "$.resource_id")),
                  F.try_variant_get(rid_v, "$", "bigint"))
-
     valid = (
         is_object
         & F.when(kind == "add", usable)
@@ -105,10 +96,25 @@ def normalize_requests(log: DataFrame) -> DataFrame:
         .when(kind == "edit", F.lit(True))
         .otherwise(F.lit(False))
     )
+    return {"v": v, "is_object": is_object, "numbers": numbers, "tribe": tribe, "rid": rid, "valid": valid}
+
+
+def normalize_requests(log: DataFrame) -> DataFrame:
+    """Typed request rows: target ids, tribe, resource id and sprint flags, with a validity mark.
+
+    add: each ``sprints`` item becomes an integer (integers, truncated floats, booleans as 1/0,
+    digit strings); any other item makes the request invalid; numbers outside 1..6 are dropped.
+    replace: needs a non-blank ``tribe`` and an integer ``resource_id``; unsent flags are false.
+    edit: unsent flags stay NULL; ``resource_id`` is taken when it is an integer.
+    Invalid rows carry NULL flags.
+    """
+    p = _parsed_body()
+    kind = F.col("kind")
+    valid = p["valid"]
     flags = []
     for i in SPRINTS:
-        add_flag = F.array_contains(numbers, F.lit(i))
-        sent = _flag(F.col("body"), v, i)
+        add_flag = F.array_contains(p["numbers"], F.lit(i))
+        sent = _flag(F.col("body"), p["v"], i)
         value = (F.when(kind == "add", add_flag)
                  .when(kind == "replace", F.coalesce(sent, F.lit(False)))
                  .when(kind == "edit", sent))
@@ -117,21 +123,20 @@ def normalize_requests(log: DataFrame) -> DataFrame:
         "seq", "ts", "quarter_id", "kind", F.coalesce(valid, F.lit(False)).alias("valid"),
         F.when(kind == "add", F.col("target_id")).alias("reservation_id"),
         F.when(kind == "edit", F.col("target_id")).alias("booking_id"),
-        F.when(kind == "replace", tribe).alias("tribe_name"),
-        F.when(kind.isin("replace", "edit"), rid).alias("resource_id"),
+        F.when(kind == "replace", p["tribe"]).alias("tribe_name"),
+        F.when(kind.isin("replace", "edit"), p["rid"]).alias("resource_id"),
         *flags,
     )
 
 
 def payload_status(log: DataFrame) -> DataFrame:
-    """Each delivered row with ``status``: bad_kind, bad_json, invalid or ok."""
-    norm = normalize_requests(log).select("seq", "valid")
-    is_object = F.coalesce(_vtype(F.try_parse_json(F.col("body"))).startswith("OBJECT"), F.lit(False))
+    """Each delivered row with ``status``: bad_kind, bad_json, invalid or ok (one projection, no join)."""
+    parsed = _parsed_body()
     status = (F.when(~F.coalesce(F.col("kind").isin(*KINDS), F.lit(False)), F.lit("bad_kind"))
-              .when(~is_object, F.lit("bad_json"))
-              .when(~F.col("valid"), F.lit("invalid"))
+              .when(~parsed["is_object"], F.lit("bad_json"))
+              .when(~F.coalesce(parsed["valid"], F.lit(False)), F.lit("invalid"))
               .otherwise(F.lit("ok")))
-    return log.join(norm, "seq").withColumn("status", status).drop("valid")
+    return log.withColumn("status", status)
 
 
 def unmatched_requests(requests: DataFrame, reservations: DataFrame, tribes: DataFrame,

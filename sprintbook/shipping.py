@@ -16,7 +16,8 @@ _TASK_MODULES = (
     "sprintbook.operators.ledger",
     "sprintbook.operators.admission",
     "sprintbook.sources.xlsx",
-    "sprintbook.sources.workbooks",
+    "sprintbook.sources.sheets",
+    "sprintbook.sources.exports",
     "sprintbook.streaming.admission",
 )
 _done = False
