@@ -305,3 +305,46 @@ def tribe_quota_usage(reservations: DataFrame, tribes: DataFrame, bookings: Data
     rsv = F.coalesce(F.col("reserved"), F.lit(0)).cast("long")
     bkd = F.coalesce(F.col("booked"), F.lit(0)).cast("long")
     return joined.select("quarter_id", "tribe", rsv.alias("reserved"), bkd.alias("booked"), (bkd > rsv).alias("over"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for tests.
+FAIR_SHARE_CAP_SQL = """
+WITH n AS (SELECT quarter_id, resource_id, greatest(count(DISTINCT tribe_id), 1) AS n_tribes
+           FROM reservations GROUP BY quarter_id, resource_id)
+SELECT r.id, n.n_tribes,
+       CAST(CASE WHEN r.assign_type = 'Dedicated' THEN 6 ELSE greatest(1, 6 // n.n_tribes) END AS INT) AS cap
+FROM reservations r JOIN n USING (quarter_id, resource_id)
+"""
+
+LATEST_RESERVATION_CAP_SQL = """
+SELECT quarter_id, resource_id, tribe_name, max(id) AS latest_id,
+       CAST(coalesce(arg_max_null(reserved_sprints, id), 0) AS INT) AS quota
+FROM reservations WHERE tribe_name IS NOT NULL GROUP BY quarter_id, resource_id, tribe_name
+"""
+
+AVAILABILITY_REPORT_SQL = """
+WITH cand AS (
+  SELECT r.id, r.quarter_id, r.resource_id, s.name AS resource_name, r.assign_type, r.reserved_sprints,
+         unnest(list_distinct(list_filter([t.name, r.tribe_name], lambda x: x IS NOT NULL))) AS tribe_name
+  FROM reservations r JOIN resources s ON s.id = r.resource_id LEFT JOIN tribes t ON t.id = r.tribe_id),
+pick AS (SELECT quarter_id, resource_id, tribe_name, min(id) AS reservation_id FROM cand GROUP BY ALL),
+base AS (SELECT p.*, c.resource_name, c.assign_type, c.reserved_sprints FROM pick p
+         JOIN cand c ON c.id = p.reservation_id AND c.tribe_name = p.tribe_name),
+m AS (SELECT quarter_id, resource_name, tribe_name,
+             (CASE WHEN s1 THEN 1 ELSE 0 END + CASE WHEN s2 THEN 2 ELSE 0 END + CASE WHEN s3 THEN 4 ELSE 0 END
+              + CASE WHEN s4 THEN 8 ELSE 0 END + CASE WHEN s5 THEN 16 ELSE 0 END
+              + CASE WHEN s6 THEN 32 ELSE 0 END) AS mask FROM bookings),
+bt AS (SELECT quarter_id, resource_name, tribe_name, bit_or(mask) AS mine, sum(bit_count(mask)) AS n
+       FROM m GROUP BY ALL),
+br AS (SELECT quarter_id, resource_name, bit_or(mask) AS blocked FROM m GROUP BY ALL)
+SELECT b.quarter_id, b.resource_id, b.tribe_name, b.resource_name, b.reservation_id,
+       CASE WHEN b.assign_type IS NULL OR b.assign_type = '' THEN 'Shared' ELSE b.assign_type END AS assign_type,
+       CAST(coalesce(b.reserved_sprints, 0) AS INT) AS max_for_tribe,
+       CAST(list_filter(range(1, 7), lambda x: (coalesce(br.blocked, 0) >> (x - 1)) & 1 = 1) AS INT[]) AS blocked,
+       CAST(list_filter(range(1, 7), lambda x: (coalesce(bt.mine, 0) >> (x - 1)) & 1 = 1) AS INT[]) AS mine,
+       CAST(coalesce(bt.n, 0) AS BIGINT) AS booked_by_tribe,
+       CAST(greatest(0, coalesce(b.reserved_sprints, 0) - coalesce(bt.n, 0)) AS BIGINT) AS remaining
+FROM base b
+LEFT JOIN br ON br.quarter_id = b.quarter_id AND br.resource_name = b.resource_name
+LEFT JOIN bt ON bt.quarter_id = b.quarter_id AND bt.resource_name = b.resource_name AND bt.tribe_name = b.tribe_name
+"""

@@ -185,3 +185,34 @@ def history_booking_trend(history: DataFrame) -> DataFrame:
 def search_label(bookings: DataFrame) -> DataFrame:
     """Bookings with a readable label of their sprints."""
     return bookings.withColumn("sprint_label", sprint_label(flags_to_mask()))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for tests.
+_MASK_SQL = ("(CASE WHEN s1 THEN 1 ELSE 0 END + CASE WHEN s2 THEN 2 ELSE 0 END + CASE WHEN s3 THEN 4 ELSE 0 END"
+             " + CASE WHEN s4 THEN 8 ELSE 0 END + CASE WHEN s5 THEN 16 ELSE 0 END + CASE WHEN s6 THEN 32 ELSE 0 END)")
+
+BLOCKED_SPRINTS_SQL = f"""
+WITH m AS (SELECT quarter_id, resource_name, {_MASK_SQL} AS mask FROM bookings)
+SELECT quarter_id, resource_name,
+       CAST(list_filter(range(1, 7), lambda x: (bit_or(mask) >> (x - 1)) & 1 = 1) AS INT[]) AS blocked,
+       count(*) AS n_rows
+FROM m GROUP BY quarter_id, resource_name
+"""
+
+OWN_SPRINTS_SQL = f"""
+WITH m AS (SELECT quarter_id, resource_name, tribe_name, {_MASK_SQL} AS mask FROM bookings)
+SELECT quarter_id, resource_name, tribe_name,
+       CAST(list_filter(range(1, 7), lambda x: (bit_or(mask) >> (x - 1)) & 1 = 1) AS INT[]) AS mine
+FROM m GROUP BY quarter_id, resource_name, tribe_name
+"""
+
+BOOKED_COUNT_SQL = f"""
+WITH m AS (SELECT quarter_id, resource_name, tribe_name, role, bit_count({_MASK_SQL}) AS n FROM bookings),
+r AS (SELECT quarter_id, resource_name, tribe_name, role, CAST(sum(n) AS BIGINT) AS n FROM m GROUP BY ALL)
+SELECT *, CAST(sum(n) OVER (PARTITION BY quarter_id, resource_name, tribe_name) AS BIGINT) AS n_all_roles FROM r
+"""
+
+BOOKING_FOR_PAIR_SQL = """
+SELECT quarter_id, resource_name, tribe_name, min(id) AS first_id, max(id) AS last_id, count(*) AS n_rows
+FROM bookings GROUP BY quarter_id, resource_name, tribe_name
+"""

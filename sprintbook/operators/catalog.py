@@ -278,3 +278,23 @@ def audit_constraints(quarters: DataFrame, tribes: DataFrame, apps: DataFrame, r
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for tests.
+ACTIVE_TRIBES_SQL = """
+SELECT DISTINCT r.quarter_id, t.id, t.name FROM reservations r JOIN tribes t ON t.id = r.tribe_id
+"""
+
+TRIBES_FOR_RESOURCE_SQL = """
+SELECT r.quarter_id, r.resource_id,
+       coalesce(list_sort(list_distinct(list(t.name) FILTER (WHERE t.name IS NOT NULL))), []) AS tribes
+FROM reservations r LEFT JOIN tribes t ON t.id = r.tribe_id GROUP BY r.quarter_id, r.resource_id
+"""
+
+DENORMALIZE_RESERVATIONS_SQL = """
+SELECT r.id, r.quarter_id, r.tribe_id, r.app_id,
+       CASE WHEN t.id IS NOT NULL THEN t.name ELSE r.tribe_name END AS tribe_name,
+       CASE WHEN a.id IS NOT NULL THEN a.name ELSE r.app_name END AS app_name,
+       r.resource_id, r.resource_name, r.role, r.assign_type, r.reserved_sprints
+FROM reservations r LEFT JOIN tribes t ON t.id = r.tribe_id LEFT JOIN apps a ON a.id = r.app_id
+"""
