@@ -321,11 +321,17 @@ class Replay:
 
 def replay(log: DataFrame, reservations: DataFrame, resources: DataFrame, tribes: DataFrame,
            bookings: DataFrame, kinds: tuple[str, ...] = ("add", "replace", "edit"),
-           shared_cap: int = DEFAULT_SHARED_CAP, id_base: int | None = None) -> Replay:
-    """Apply the request log in arrival order per (quarter, resource); see the module docstring."""
+           shared_cap: int = DEFAULT_SHARED_CAP, id_base: int | None = None,
+           routing_bookings: DataFrame | None = None) -> Replay:
+    """Apply the request log in arrival order per (quarter, resource); see the module docstring.
+
+    ``routing_bookings`` (default: ``bookings``) are the rows edits are routed by; a replay
+    split into ranges passes the original starting bookings so every range routes alike.
+    """
     base = id_base if id_base is not None else id_base_of(bookings)
     req = prepared_requests(log).where(F.col("kind").isin(*kinds))
-    resolved = resolve_requests(req, reservations, resources, tribes, bookings)
+    routing = routing_bookings if routing_bookings is not None else bookings
+    resolved = resolve_requests(req, reservations, resources, tribes, routing)
     static = static_decisions(resolved)
     to_fold = resolved.where(F.col("valid") & F.col("resource_name").isNotNull())
     caps = edit_cap_rows(reservations, resources, tribes)

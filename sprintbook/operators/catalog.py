@@ -298,3 +298,28 @@ SELECT r.id, r.quarter_id, r.tribe_id, r.app_id,
        r.resource_id, r.resource_name, r.role, r.assign_type, r.reserved_sprints
 FROM reservations r LEFT JOIN tribes t ON t.id = r.tribe_id LEFT JOIN apps a ON a.id = r.app_id
 """
+
+
+def conform_bookings(bookings: DataFrame) -> DataFrame:
+    """Bookings in the current shape: legacy ``assign_type`` renamed, integer flags read as
+    ``<> 0``, NULL flags and ``edited`` as false, missing columns with their defaults."""
+    from sprintbook.tables import BOOKING_COLUMNS, SCHEMAS
+
+    df = bookings
+    if "assignment_type" not in df.columns and "assign_type" in df.columns:
+        df = df.withColumnRenamed("assign_type", "assignment_type")
+    types = {f.name: f.dataType for f in SCHEMAS["bookings"].fields}
+    cols = []
+    for name in BOOKING_COLUMNS:
+        if name in ("s1", "s2", "s3", "s4", "s5", "s6", "edited"):
+            if name in df.columns:
+                raw = F.col(name)
+                value = raw if dict(df.dtypes)[name] == "boolean" else (raw.cast("int") != 0)
+                cols.append(F.coalesce(value, F.lit(False)).alias(name))
+            else:
+                cols.append(F.lit(False).alias(name))
+        elif name in df.columns:
+            cols.append(F.col(name).cast(types[name]).alias(name))
+        else:
+            cols.append(F.lit(None).cast(types[name]).alias(name))
+    return df.select(*cols)
