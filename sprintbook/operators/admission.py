@@ -187,31 +187,28 @@ _OUT_SCHEMA = pa.schema([
 
 
 class _Output:
-    """Column buffers for decision ('D') and touched-row ('B') output records."""
+    """Decision ('D') and touched-row ('B') records, one tuple each, turned into Arrow batches."""
 
     def __init__(self):
-        self.buf = {name: [] for name in _OUT_FIELDS}
+        self.records: list[tuple] = []
 
     def decision(self, quarter, resource, seq, kind, d) -> None:
-        values = ("D", quarter, resource, seq, kind, d.status, d.booking_id, d.cap, d.conflict, d.sprints,
-                  d.dedicated, None, None, None, None, None, None, None, None)
-        for name, value in zip(_OUT_FIELDS, values):
-            self.buf[name].append(value)
+        self.records.append(("D", quarter, resource, seq, kind, d.status, d.booking_id, d.cap, d.conflict,
+                             d.sprints, d.dedicated, None, None, None, None, None, None, None, None))
 
     def rows(self, quarter, resource, ledger: ResourceLedger) -> None:
         for rid in sorted(ledger.touched):
             row = ledger.rows[rid]
-            values = ("B", quarter, resource, None, None, None, None, None, None, None, None, row.id, row.tribe,
-                      row.app, row.role, row.type, row.mask, row.edited, row.updated_at)
-            for name, value in zip(_OUT_FIELDS, values):
-                self.buf[name].append(value)
+            self.records.append(("B", quarter, resource, None, None, None, None, None, None, None, None, row.id,
+                                 row.tribe, row.app, row.role, row.type, row.mask, row.edited, row.updated_at))
 
     def flush(self) -> pa.RecordBatch | None:
-        if not self.buf["out"]:
+        if not self.records:
             return None
-        batch = pa.RecordBatch.from_pydict(self.buf, schema=_OUT_SCHEMA)
-        self.buf = {name: [] for name in _OUT_FIELDS}
-        return batch
+        columns = list(zip(*self.records))
+        self.records = []
+        return pa.RecordBatch.from_arrays(
+            [pa.array(col, type=field.type) for col, field in zip(columns, _OUT_SCHEMA)], schema=_OUT_SCHEMA)
 
 
 def apply_record(ledger: ResourceLedger, cols: dict, i: int):

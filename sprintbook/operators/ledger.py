@@ -19,7 +19,7 @@ DEFAULT_SHARED_CAP = 3
 
 
 def popcount(mask: int) -> int:
-    return bin(mask).count("1")
+    return mask.bit_count()
 
 
 def same(a, b) -> bool:
@@ -92,23 +92,30 @@ class ResourceLedger:
     def add(self, seq, ts, tribe, app, role, typ, cap, want) -> Decision:
         """OR requested sprints into the tribe's row for this role, under sharing limits and quota."""
         dedicated = typ == DEDICATED
-        scope = [r for r in self.rows.values() if same(r.role, role)]
-        mine = sorted((r for r in scope if same(r.tribe, tribe)), key=lambda r: r.id)
-        target = mine[0] if mine else None
+        scope = [r for r in self.rows.values() if role is not None and r.role == role] if role is not None else []
+        mine = [r for r in scope if tribe is not None and r.tribe == tribe]
+        target = min(mine, key=lambda r: r.id) if mine else None
         current = target.mask if target else None
         tribe_has = 0
+        already = 0
         for r in mine:
             tribe_has |= r.mask
+            already += popcount(r.mask)
         new = want & ~tribe_has
         limit = 1 if dedicated else self.shared_cap
         clash = 0
-        for bit in range(6):
-            b = 1 << bit
-            if new & b and sum(1 for r in scope if r.mask & b) >= limit:
-                clash |= b
+        if new:
+            for bit in range(6):
+                b = 1 << bit
+                if new & b:
+                    held = 0
+                    for r in scope:
+                        if r.mask & b:
+                            held += 1
+                    if held >= limit:
+                        clash |= b
         if clash:
             return Decision("conflict", target.id if target else None, None, clash, current, dedicated)
-        already = sum(popcount(r.mask) for r in mine)
         if already + popcount(new) > cap:
             return Decision("over_cap", target.id if target else None, cap, 0, current)
         if target is not None:

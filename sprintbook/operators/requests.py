@@ -40,10 +40,21 @@ def _is_json_integer(v: Column, raw_text: Column) -> Column:
     return numeric & raw_text.rlike(INTEGER_TEXT)
 
 
-def _flag(body: Column, v: Column, i: int) -> Column:
+def with_parsed_body(log: DataFrame) -> DataFrame:
+    """The log with its body parsed once: ``_v`` (VARIANT), ``_raw`` (top-level values as written)
+    and ``_items`` (the ``sprints`` list). Later expressions read these columns instead of
+    parsing the text again."""
+    return (
+        log.withColumn("_v", F.try_parse_json(F.col("body")))
+        .withColumn("_raw", F.from_json(F.col("body"), "map<string,string>"))
+        .withColumn("_items", F.try_variant_get(F.col("_v"), "$.sprints", "array<variant>"))
+    )
+
+
+def _flag(i: int) -> Column:
     """Value of flag ``s<i>``: NULL when not sent, else its truth as the booking screen reads it."""
-    x = F.variant_get(v, f"$.s{i}", "variant")
-    raw = F.get_json_object(body, f"$.s{i}")
+    x = F.variant_get(F.col("_v"), f"$.s{i}", "variant")
+    raw = F.col("_raw")[f"s{i}"]
     t = _vtype(x)
     as_text = F.lower(strip_ws(F.try_variant_get(x, "$", "string")))
     truth = (
@@ -55,10 +66,10 @@ def _flag(body: Column, v: Column, i: int) -> Column:
     return F.when(x.isNotNull(), truth)
 
 
-def _sprint_items(v: Column) -> tuple[Column, Column]:
+def _sprint_items() -> tuple[Column, Column]:
     """(all items usable, array of sprint numbers) for an add body's ``sprints`` list."""
-    present = F.variant_get(v, "$.sprints", "variant").isNotNull()
-    items = F.try_variant_get(v, "$.sprints", "array<variant>")
+    present = F.variant_get(F.col("_v"), "$.sprints", "variant").isNotNull()
+    items = F.col("_items")
 
     def item_value(x: Column) -> Column:
         t = _vtype(x)
@@ -78,17 +89,16 @@ def _sprint_items(v: Column) -> tuple[Column, Column]:
 
 
 def _parsed_body() -> dict[str, Column]:
-    """Typed fields of the ``body`` column, as expressions over ``body`` and ``kind``."""
-    v = F.try_parse_json(F.col("body"))
+    """Typed fields as expressions over the columns added by ``with_parsed_body``."""
+    v = F.col("_v")
     is_object = F.coalesce(_vtype(v).startswith("OBJECT"), F.lit(False))
     kind = F.col("kind")
-    usable, numbers = _sprint_items(v)
+    usable, numbers = _sprint_items()
     tribe_v = F.variant_get(v, "$.tribe", "variant")
     tribe = F.when(_vtype(tribe_v) == "STRING", strip_ws(F.try_variant_get(tribe_v, "$", "string")))
     tribe = F.when(tribe != "", tribe)
     rid_v = F.variant_get(v, "$.resource_id", "variant")
-    rid = F.when(_is_json_integer(rid_v, F.get_json_object(F.col("body"), "$.resource_id")),
-                 F.try_variant_get(rid_v, "$", "bigint"))
+    rid = F.when(_is_json_integer(rid_v, F.col("_raw")["resource_id"]), F.try_variant_get(rid_v, "$", "bigint"))
     valid = (
         is_object
         & F.when(kind == "add", usable)
@@ -96,7 +106,7 @@ def _parsed_body() -> dict[str, Column]:
         .when(kind == "edit", F.lit(True))
         .otherwise(F.lit(False))
     )
-    return {"v": v, "is_object": is_object, "numbers": numbers, "tribe": tribe, "rid": rid, "valid": valid}
+    return {"is_object": is_object, "numbers": numbers, "tribe": tribe, "rid": rid, "valid": valid}
 
 
 def normalize_requests(log: DataFrame) -> DataFrame:
@@ -108,35 +118,36 @@ def normalize_requests(log: DataFrame) -> DataFrame:
     edit: unsent flags stay NULL; ``resource_id`` is taken when it is an integer.
     Invalid rows carry NULL flags.
     """
+    parsed = with_parsed_body(log)
     p = _parsed_body()
     kind = F.col("kind")
-    valid = p["valid"]
-    flags = []
-    for i in SPRINTS:
-        add_flag = F.array_contains(p["numbers"], F.lit(i))
-        sent = _flag(F.col("body"), p["v"], i)
-        value = (F.when(kind == "add", add_flag)
-                 .when(kind == "replace", F.coalesce(sent, F.lit(False)))
-                 .when(kind == "edit", sent))
-        flags.append(F.when(valid, value).alias(f"s{i}"))
-    return log.select(
-        "seq", "ts", "quarter_id", "kind", F.coalesce(valid, F.lit(False)).alias("valid"),
+    fields = parsed.select(
+        "seq", "ts", "quarter_id", "kind", F.coalesce(p["valid"], F.lit(False)).alias("valid"),
         F.when(kind == "add", F.col("target_id")).alias("reservation_id"),
         F.when(kind == "edit", F.col("target_id")).alias("booking_id"),
         F.when(kind == "replace", p["tribe"]).alias("tribe_name"),
         F.when(kind.isin("replace", "edit"), p["rid"]).alias("resource_id"),
-        *flags,
+        p["numbers"].alias("_numbers"),
+        *[_flag(i).alias(f"_sent{i}") for i in SPRINTS],
     )
+    flags = []
+    for i in SPRINTS:
+        value = (F.when(kind == "add", F.array_contains(F.col("_numbers"), F.lit(i)))
+                 .when(kind == "replace", F.coalesce(F.col(f"_sent{i}"), F.lit(False)))
+                 .when(kind == "edit", F.col(f"_sent{i}")))
+        flags.append(F.when(F.col("valid"), value).alias(f"s{i}"))
+    return fields.select("seq", "ts", "quarter_id", "kind", "valid", "reservation_id", "booking_id", "tribe_name",
+                         "resource_id", *flags)
 
 
 def payload_status(log: DataFrame) -> DataFrame:
-    """Each delivered row with ``status``: bad_kind, bad_json, invalid or ok (one projection, no join)."""
-    parsed = _parsed_body()
+    """Each delivered row with ``status``: bad_kind, bad_json, invalid or ok."""
+    p = _parsed_body()
     status = (F.when(~F.coalesce(F.col("kind").isin(*KINDS), F.lit(False)), F.lit("bad_kind"))
-              .when(~parsed["is_object"], F.lit("bad_json"))
-              .when(~F.coalesce(parsed["valid"], F.lit(False)), F.lit("invalid"))
+              .when(~p["is_object"], F.lit("bad_json"))
+              .when(~F.coalesce(p["valid"], F.lit(False)), F.lit("invalid"))
               .otherwise(F.lit("ok")))
-    return log.withColumn("status", status)
+    return with_parsed_body(log).withColumn("status", status).drop("_v", "_raw", "_items")
 
 
 def unmatched_requests(requests: DataFrame, reservations: DataFrame, tribes: DataFrame,
