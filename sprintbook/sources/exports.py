@@ -14,15 +14,20 @@ from sprintbook.sources.xlsx import write_workbook
 
 EXPORT_COLUMNS = ["tribe_name", "app_name", "resource_name", "role", "assignment_type",
                   "s1", "s2", "s3", "s4", "s5", "s6", "edited", "updated_at"]
-EXPORT_ORDER = [F.col("tribe_name").asc_nulls_last(), F.col("resource_name").asc_nulls_last(),
-                F.col("role").asc_nulls_last()]
+
+
+def export_order() -> list:
+    """Tribe, resource, role ascending with NULLs last."""
+    return [F.col("tribe_name").asc_nulls_last(), F.col("resource_name").asc_nulls_last(),
+            F.col("role").asc_nulls_last()]
+
 SHEET_NAME = "assignments"
 WORKBOOK_SCHEMA = "quarter_id int, tribe_name string, file_name string, n_rows bigint, content binary"
 
 
 def export_rows(found: DataFrame) -> DataFrame:
     """The export columns (no ids) with ``pos`` in tribe, resource, role order, NULLs last."""
-    return dense_positions(found.select(*EXPORT_COLUMNS), EXPORT_ORDER).select("pos", *EXPORT_COLUMNS)
+    return dense_positions(found.select(*EXPORT_COLUMNS), export_order()).select("pos", *EXPORT_COLUMNS)
 
 
 def write_bookings_csv(rows: DataFrame, path: str) -> None:
@@ -71,7 +76,7 @@ def booking_workbooks(bookings: DataFrame) -> DataFrame:
     from sprintbook.shipping import ship_task_code
 
     ship_task_code()
-    ranked = dense_positions(bookings.select("quarter_id", *EXPORT_COLUMNS), EXPORT_ORDER,
+    ranked = dense_positions(bookings.select("quarter_id", *EXPORT_COLUMNS), export_order(),
                              groups=["quarter_id", "tribe_name"])
     return ranked.groupBy("quarter_id", "tribe_name").applyInPandas(_workbook_group, WORKBOOK_SCHEMA)
 
