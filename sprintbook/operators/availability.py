@@ -348,3 +348,109 @@ FROM base b
 LEFT JOIN br ON br.quarter_id = b.quarter_id AND br.resource_name = b.resource_name
 LEFT JOIN bt ON bt.quarter_id = b.quarter_id AND bt.resource_name = b.resource_name AND bt.tribe_name = b.tribe_name
 """
+
+_MASK = ("(CASE WHEN s1 THEN 1 ELSE 0 END + CASE WHEN s2 THEN 2 ELSE 0 END + CASE WHEN s3 THEN 4 ELSE 0 END"
+         " + CASE WHEN s4 THEN 8 ELSE 0 END + CASE WHEN s5 THEN 16 ELSE 0 END + CASE WHEN s6 THEN 32 ELSE 0 END)")
+_CANDIDATES = """
+cand AS (SELECT r.*, s.name AS res_name,
+                unnest(list_distinct(list_filter([t.name, r.tribe_name], lambda x: x IS NOT NULL))) AS cand_tribe
+         FROM reservations r JOIN resources s ON s.id = r.resource_id LEFT JOIN tribes t ON t.id = r.tribe_id)"""
+
+RESOLVE_RESERVATION_SQL = f"""
+WITH {_CANDIDATES},
+k AS (SELECT quarter_id, res_name, cand_tribe, min(id) AS reservation_id, count(DISTINCT id) AS n FROM cand GROUP BY ALL)
+SELECT b.id AS booking_id, k.reservation_id, coalesce(k.n, 0) AS n_candidates
+FROM bookings b LEFT JOIN k ON k.quarter_id = b.quarter_id AND k.res_name = b.resource_name
+     AND k.cand_tribe = b.tribe_name
+"""
+
+ORPHAN_BOOKINGS_SQL = f"""
+WITH {_CANDIDATES}
+SELECT b.id, b.quarter_id, b.tribe_name, b.resource_name, b.role, CAST(bit_count({_MASK}) AS INT) AS n_sprints
+FROM bookings b
+WHERE NOT EXISTS (SELECT 1 FROM cand c WHERE c.quarter_id = b.quarter_id AND c.res_name = b.resource_name
+                  AND c.cand_tribe = b.tribe_name)
+"""
+
+QUOTA_OVERRUNS_SQL = f"""
+WITH b AS (SELECT quarter_id, tribe_name, resource_name, CAST(sum(bit_count({_MASK})) AS BIGINT) AS booked
+           FROM bookings GROUP BY ALL),
+c AS (SELECT r.id, r.quarter_id, r.resource_name, r.assign_type, r.reserved_sprints,
+             unnest(list_distinct(list_filter([t.name, r.tribe_name], lambda x: x IS NOT NULL))) AS cand_tribe
+      FROM reservations r LEFT JOIN tribes t ON t.id = r.tribe_id),
+l AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY quarter_id, resource_name, cand_tribe ORDER BY id DESC) = 1),
+j AS (SELECT b.*, l.id AS rid,
+             CAST(CASE WHEN l.id IS NULL THEN 0
+                       WHEN trim(l.assign_type) = 'Dedicated' THEN greatest(coalesce(l.reserved_sprints, 0), 6)
+                       ELSE coalesce(l.reserved_sprints, 0) END AS INT) AS cap
+      FROM b LEFT JOIN l ON l.quarter_id = b.quarter_id AND l.resource_name = b.resource_name
+           AND l.cand_tribe = b.tribe_name)
+SELECT quarter_id, tribe_name, resource_name, booked, cap, booked - cap AS excess, rid IS NOT NULL AS has_reservation
+FROM j WHERE booked > cap
+"""
+
+UNUSED_RESERVATIONS_SQL = f"""
+WITH r AS (SELECT r.id, r.quarter_id, coalesce(t.name, r.tribe_name) AS tribe,
+                  coalesce(s.name, r.resource_name) AS resource_name,
+                  CAST(coalesce(r.reserved_sprints, 0) AS INT) AS reserved
+           FROM reservations r LEFT JOIN tribes t ON t.id = r.tribe_id LEFT JOIN resources s ON s.id = r.resource_id)
+SELECT * FROM r WHERE reserved > 0 AND NOT EXISTS (
+  SELECT 1 FROM bookings b WHERE b.quarter_id = r.quarter_id AND b.resource_name = r.resource_name
+         AND b.tribe_name = r.tribe AND {_MASK} <> 0)
+"""
+
+TRIBE_QUOTA_USAGE_SQL = f"""
+WITH rv AS (SELECT r.quarter_id, coalesce(t.name, r.tribe_name) AS tribe, sum(coalesce(r.reserved_sprints, 0)) AS reserved
+            FROM reservations r LEFT JOIN tribes t ON t.id = r.tribe_id
+            WHERE coalesce(t.name, r.tribe_name) IS NOT NULL GROUP BY ALL),
+bk AS (SELECT quarter_id, tribe_name AS tribe, sum(bit_count({_MASK})) AS booked FROM bookings
+       WHERE tribe_name IS NOT NULL GROUP BY ALL)
+SELECT coalesce(rv.quarter_id, bk.quarter_id) AS quarter_id, coalesce(rv.tribe, bk.tribe) AS tribe,
+       CAST(coalesce(reserved, 0) AS BIGINT) AS reserved, CAST(coalesce(booked, 0) AS BIGINT) AS booked,
+       coalesce(booked, 0) > coalesce(reserved, 0) AS over
+FROM rv FULL JOIN bk ON rv.quarter_id = bk.quarter_id AND rv.tribe = bk.tribe
+"""
+
+BOOKING_OPTIONS_SQL = f"""
+WITH m AS (SELECT quarter_id, resource_name, tribe_name, {_MASK} AS mask FROM bookings),
+bt AS (SELECT quarter_id, resource_name, tribe_name, sum(bit_count(mask)) AS n FROM m GROUP BY ALL),
+br AS (SELECT quarter_id, resource_name, bit_or(mask) AS b FROM m GROUP BY ALL)
+SELECT r.id AS reservation_id,
+       CAST(list_filter(range(1, 7), lambda x: (coalesce(br.b, 0) >> (x - 1)) & 1 = 1) AS INT[]) AS booked_sprints,
+       CAST(coalesce(r.reserved_sprints, 0) AS INT) AS reserved, CAST(coalesce(bt.n, 0) AS BIGINT) AS booked_by_tribe,
+       CAST(CASE WHEN coalesce(r.reserved_sprints, 0) = 0 THEN 6
+                 ELSE greatest(0, coalesce(r.reserved_sprints, 0) - coalesce(bt.n, 0)) END AS BIGINT) AS picks_left
+FROM reservations r JOIN resources s ON s.id = r.resource_id
+LEFT JOIN br ON br.quarter_id = r.quarter_id AND br.resource_name = s.name
+LEFT JOIN bt ON bt.quarter_id = r.quarter_id AND bt.resource_name = s.name AND bt.tribe_name = r.tribe_name
+"""
+
+SPRINT_BOARD_SQL = f"""
+WITH s AS (SELECT quarter_id, resource_name, tribe_name, {_MASK} AS mask, unnest(range(1, 7)) AS sprint FROM bookings),
+occ AS (SELECT quarter_id, resource_name, sprint,
+               list_sort(list(tribe_name) FILTER (WHERE (mask >> (sprint - 1)) & 1 = 1)) AS taken_by
+        FROM s GROUP BY ALL),
+rs AS (SELECT r.id, r.quarter_id, x.name AS resource_name, r.tribe_name, r.assign_type, unnest(range(1, 7)) AS sprint
+       FROM reservations r JOIN resources x ON x.id = r.resource_id),
+j AS (SELECT rs.*, coalesce(occ.taken_by, CAST([] AS VARCHAR[])) AS taken
+      FROM rs LEFT JOIN occ ON occ.quarter_id = rs.quarter_id AND occ.resource_name = rs.resource_name
+           AND occ.sprint = rs.sprint)
+SELECT id AS reservation_id, CAST(sprint AS INT) AS sprint, len(taken) > 0 AS blocked, taken AS taken_by,
+       assign_type AS type,
+       len(taken) = 0 OR (coalesce(assign_type = 'Dedicated', false) AND coalesce(list_contains(taken, tribe_name), false))
+         AS can_book
+FROM j
+"""
+
+ALLOWED_TRIBES_SQL = """
+WITH g AS (SELECT quarter_id, resource_id,
+                  coalesce(list_sort(list(DISTINCT tribe_name) FILTER (WHERE tribe_name IS NOT NULL)),
+                           CAST([] AS VARCHAR[])) AS names,
+                  bool_or(tribe_name IS NULL) AS has_null
+           FROM reservations GROUP BY ALL)
+SELECT r.id,
+       CASE WHEN r.assign_type = 'Shared'
+            THEN (CASE WHEN g.has_null THEN list_append(g.names, NULL) ELSE g.names END)
+            ELSE [r.tribe_name] END AS tribes
+FROM reservations r JOIN g ON g.quarter_id = r.quarter_id AND g.resource_id = r.resource_id
+"""

@@ -216,3 +216,67 @@ BOOKING_FOR_PAIR_SQL = """
 SELECT quarter_id, resource_name, tribe_name, min(id) AS first_id, max(id) AS last_id, count(*) AS n_rows
 FROM bookings GROUP BY quarter_id, resource_name, tribe_name
 """
+
+BLOCKED_BY_OTHERS_SQL = f"""
+WITH t AS (SELECT quarter_id, resource_name, tribe_name, bit_or({_MASK_SQL}) AS mask FROM bookings GROUP BY ALL),
+o AS (SELECT a.quarter_id, a.resource_name, a.tribe_name, bit_or(b.mask) AS others
+      FROM t a LEFT JOIN t b ON b.quarter_id = a.quarter_id AND b.resource_name = a.resource_name
+           AND b.tribe_name IS NOT NULL AND b.tribe_name <> a.tribe_name
+      GROUP BY ALL)
+SELECT quarter_id, resource_name, tribe_name,
+       CAST(list_filter(range(1, 7), lambda x: (coalesce(others, 0) >> (x - 1)) & 1 = 1) AS INT[]) AS others
+FROM o
+"""
+
+SPRINT_OCCUPANCY_SQL = f"""
+WITH s AS (SELECT quarter_id, resource_name, tribe_name, {_MASK_SQL} AS mask, unnest(range(1, 7)) AS sprint
+           FROM bookings),
+h AS (SELECT *, (mask >> (sprint - 1)) & 1 = 1 AS held FROM s)
+SELECT quarter_id, resource_name, CAST(sprint AS INT) AS sprint, count(*) FILTER (WHERE held) AS n,
+       coalesce(list_sort(list(tribe_name) FILTER (WHERE held)), CAST([] AS VARCHAR[])) AS taken_by,
+       count(DISTINCT tribe_name) FILTER (WHERE held) AS n_tribes
+FROM h GROUP BY quarter_id, resource_name, sprint
+"""
+
+RESOURCE_UTILIZATION_SQL = f"""
+WITH t AS (SELECT quarter_id, resource_name, tribe_name, bit_or({_MASK_SQL}) AS m, count(*) AS n
+           FROM bookings GROUP BY ALL)
+SELECT quarter_id, resource_name, CAST(bit_count(bit_or(m)) AS INT) AS sprints_held,
+       CAST((sum(CASE WHEN tribe_name IS NOT NULL AND m & 1 <> 0 THEN 1 ELSE 0 END) >= 2)::INT
+          + (sum(CASE WHEN tribe_name IS NOT NULL AND m & 2 <> 0 THEN 1 ELSE 0 END) >= 2)::INT
+          + (sum(CASE WHEN tribe_name IS NOT NULL AND m & 4 <> 0 THEN 1 ELSE 0 END) >= 2)::INT
+          + (sum(CASE WHEN tribe_name IS NOT NULL AND m & 8 <> 0 THEN 1 ELSE 0 END) >= 2)::INT
+          + (sum(CASE WHEN tribe_name IS NOT NULL AND m & 16 <> 0 THEN 1 ELSE 0 END) >= 2)::INT
+          + (sum(CASE WHEN tribe_name IS NOT NULL AND m & 32 <> 0 THEN 1 ELSE 0 END) >= 2)::INT AS INT) AS coheld,
+       count(DISTINCT tribe_name) FILTER (WHERE m <> 0) AS tribes, CAST(sum(n) AS BIGINT) AS n_rows,
+       bit_count(bit_or(m)) / 6.0 AS fill
+FROM t GROUP BY quarter_id, resource_name
+"""
+
+COHELD_SPRINTS_SQL = f"""
+WITH s AS (SELECT quarter_id, resource_name, tribe_name,
+                  unnest(list_filter(range(1, 7), lambda x: ({_MASK_SQL} >> (x - 1)) & 1 = 1)) AS sprint
+           FROM bookings WHERE tribe_name IS NOT NULL),
+g AS (SELECT quarter_id, resource_name, sprint, list_sort(list(DISTINCT tribe_name)) AS tribes
+      FROM s GROUP BY ALL HAVING count(DISTINCT tribe_name) >= 2),
+d AS (SELECT quarter_id, resource_name, bool_or(assign_type = 'Dedicated') AS dedicated
+      FROM reservations GROUP BY ALL)
+SELECT g.quarter_id, g.resource_name, CAST(g.sprint AS INT) AS sprint, g.tribes,
+       coalesce(d.dedicated, false) AS dedicated
+FROM g LEFT JOIN d ON d.quarter_id = g.quarter_id AND d.resource_name = g.resource_name
+"""
+
+BOOKING_DETAIL_SQL = f"""
+SELECT id, quarter_id, tribe_name, resource_name, role,
+       CASE WHEN trim(assignment_type) IS NULL OR trim(assignment_type) = '' THEN 'Shared'
+            ELSE trim(assignment_type) END AS type,
+       CAST(list_filter(range(1, 7), lambda x: ({_MASK_SQL} >> (x - 1)) & 1 = 1) AS INT[]) AS sprints
+FROM bookings
+"""
+
+HISTORY_BOOKING_TREND_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM booking_history)
+SELECT quarter_id, tribe_name, count(*) AS bookings, count(DISTINCT resource_name) AS resources,
+       CAST(coalesce(sum(bit_count({_MASK_SQL})), 0) AS BIGINT) AS sprints
+FROM d GROUP BY quarter_id, tribe_name
+"""

@@ -323,3 +323,39 @@ def conform_bookings(bookings: DataFrame) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(types[name]).alias(name))
     return df.select(*cols)
+
+RESOURCES_FOR_TRIBE_SQL = """
+SELECT DISTINCT r.quarter_id, r.tribe_id, t.name AS tribe_name, r.resource_id, s.name AS resource_name
+FROM reservations r JOIN tribes t ON t.id = r.tribe_id JOIN resources s ON s.id = r.resource_id
+"""
+
+RESERVATION_DETAIL_SQL = """
+SELECT r.id, r.quarter_id, r.tribe_name, r.app_name, r.resource_id, s.name AS resource_name, s.role AS resource_role,
+       r.assign_type, r.reserved_sprints
+FROM reservations r JOIN resources s ON s.id = r.resource_id
+"""
+
+RESOURCE_BOOKINGS_SQL = """
+SELECT b.id AS booking_id, s.id AS resource_id, b.quarter_id, b.tribe_name
+FROM bookings b JOIN resources s ON s.name = b.resource_name
+"""
+
+RESOLVE_RESOURCE_SQL = """
+WITH p AS (SELECT DISTINCT resource_name, role FROM bookings)
+SELECT p.resource_name, p.role,
+       (SELECT min(id) FROM resources s WHERE s.name = p.resource_name AND s.role = p.role) AS resource_id,
+       (SELECT min(id) FROM resources s WHERE s.name = p.resource_name) AS by_name_id
+FROM p
+"""
+
+CURRENT_QUARTER_SQL = """
+SELECT id, name AS title FROM quarters WHERE is_current ORDER BY id LIMIT 1
+"""
+
+CONFORM_LEGACY_TABLES_SQL = """
+SELECT id, coalesce(name, label) AS name, is_current, created_at FROM quarters
+"""
+
+SCAN_QUARTER_SQL = """
+SELECT * FROM bookings WHERE quarter_id = (SELECT min(id) FROM quarters WHERE is_current)
+"""

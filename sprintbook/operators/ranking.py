@@ -4,6 +4,10 @@ A window with ``orderBy`` and no ``partitionBy`` moves every row into a single p
 Instead the rows are range-partitioned on the order, ranked inside each range, and each
 range's rank is shifted by the sizes of the ranges before it. Only one row per
 (range, group) travels to compute those offsets, so the work scales with the data.
+
+Range boundaries come from sampling, and a recomputation may sample differently, so the
+range-partitioned rows are checkpointed (to the session's reliable checkpoint folder)
+before their partition ids are used twice.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ def dense_positions(df: DataFrame, order: list[Column], groups: list[str] | None
     groups = groups or []
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     group_cols = [F.col(g) for g in groups]
-    ranged = df.repartitionByRange(n, *group_cols, *order).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *group_cols, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local_w = Window.partitionBy("_part", *groups).orderBy(*order)
     ranked = ranged.withColumn("_local", F.row_number().over(local_w))
     sizes = ranked.groupBy("_part", *groups).agg(F.max("_local").alias("_size"))

@@ -178,16 +178,20 @@ def sprint_demand(requests: DataFrame) -> DataFrame:
     return asked.groupBy("quarter_id", "kind", "sprint").agg(F.count(F.lit(1)).alias("n"))
 
 
-def late_request_report(log: DataFrame, reservations: DataFrame) -> DataFrame:
+def late_request_report(log: DataFrame, reservations: DataFrame, buckets: int | None = None) -> DataFrame:
     """Requests stamped earlier than some request that arrived before them.
 
-    The running maximum of ``ts`` over arrival order is computed in two passes: the maximum
-    within each range of ``seq`` and, per range, the maximum over all earlier ranges. Only one
-    row per range crosses the second step, so no task sees the whole log.
+    The running maximum of ``ts`` over arrival order is computed in two passes over
+    equal-width ranges of ``seq``: the running maximum inside each range, and per range the
+    maximum of all earlier ranges. Range numbers are computed from ``seq`` itself, so every
+    branch of the plan agrees on them, and only one row per range crosses the second step.
     """
     requests = dedupe_request_log(log).select("seq", "ts", "quarter_id")
-    n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = requests.repartitionByRange(n, "seq").withColumn("_part", F.spark_partition_id())
+    n = buckets or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = requests.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
+    width = max(1, -(-(hi - lo + 1) // n))
+    ranged = requests.withColumn("_part", F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("long"))
     w_local = Window.partitionBy("_part").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_prior", F.max("ts").over(w_local))
     part_max = ranged.groupBy("_part").agg(F.max("ts").alias("_pmax"))
@@ -240,3 +244,19 @@ def approx_demand_quantiles(per_request: DataFrame, accuracy: int = 10000) -> Da
         F.max("n").alias("max_count"),
     ).select("quarter_id", "resources", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90"),
              F.col("p")[2].alias("p99"), "max_count")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for tests.
+DEDUPE_REQUEST_LOG_SQL = """
+SELECT DISTINCT * FROM booking_requests
+"""
+
+LATE_REQUEST_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT seq, ts, quarter_id FROM booking_requests),
+p AS (SELECT seq, ts, quarter_id,
+             max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_ts FROM d)
+SELECT seq, ts, quarter_id, prior_max_ts,
+       CAST(floor(date_diff('microsecond', ts, prior_max_ts) / 1000000) AS BIGINT) AS lag_seconds,
+       quarter_id NOT IN (SELECT DISTINCT quarter_id FROM reservations) AS outside_quarter
+FROM p WHERE ts < prior_max_ts
+"""

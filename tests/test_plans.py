@@ -51,3 +51,22 @@ def test_conform_bookings_reads_null_flags_as_false(spark):
     row = conform_bookings(legacy).collect()[0]
     assert (row.s1, row.s2, row.s3, row.s4) == (True, False, False, True)
     assert row.assignment_type == "Shared" and row.edited is False and row.updated_at is None
+
+
+def test_dense_ids_are_one_to_n_in_sheet_order(spark, data_dir):
+    from pyspark.sql import Window
+
+    root = os.path.join(data_dir, "sf0.01")
+    ids = intake.assign_dense_ids(spark, root)
+    w = Window.partitionBy("quarter_id").orderBy("source_file", "row_no")
+    expected = ids.select("quarter_id", "source_file", "row_no").withColumn("id", F.row_number().over(w).cast("long"))
+    assert ids.exceptAll(expected).count() == 0 and expected.exceptAll(ids).count() == 0
+
+
+def test_resource_positions_follow_names(spark, data_dir):
+    from sprintbook.jobs import catalog
+
+    root = os.path.join(data_dir, "sf0.01")
+    rows = catalog.list_resources(spark, root).orderBy("pos").collect()
+    assert [r.pos for r in rows] == list(range(1, len(rows) + 1))
+    assert [r.name for r in rows] == sorted(r.name for r in rows)
