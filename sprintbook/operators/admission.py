@@ -4,14 +4,14 @@ The plan:
 
 1. Dedupe and normalize the log (native expressions).
 2. Resolve every request's target, scope key ``K = (quarter_id, resource_name)`` and cap with
-   joins. Requests that are invalid or whose target cannot exist are decided right here,
-   without entering the fold.
-3. Shuffle the remaining requests, the starting booking rows and the edit caps by ``K``,
+   joins. Requests that are invalid or whose target cannot exist need no state; they travel
+   with the rest but are spread over many groups by ``seq``, so they never crowd one task.
+3. Shuffle the requests, the starting booking rows and the edit caps by ``K``,
    sort each partition by ``K`` then ``seq``, and walk it with ``mapInArrow``: one Python
    call per partition, one ``ResourceLedger`` per key at a time. Records stream through in
    Arrow batches, so even a resource drawing a large share of all requests is held as one
    small ledger, never as one in-memory group.
-4. Decisions are the static ones plus the folded ones; final bookings are the untouched
+4. Decisions come out of that one pass; final bookings are the untouched
    starting rows plus the touched rows as the fold left them.
 
 New booking ids are ``id_base + seq`` of the creating request, with ``id_base`` above every
@@ -26,17 +26,19 @@ from pyspark.sql import functions as F
 
 from sprintbook.functions.sprints import SPRINTS, flags_to_mask, mask_to_array, mask_to_flags
 from sprintbook.operators.availability import DEDICATED, fair_share_cap, trimmed_type, tribe_candidates
-from sprintbook.operators.ledger import DEFAULT_SHARED_CAP, ResourceLedger, Row
+from sprintbook.operators.ledger import DEFAULT_SHARED_CAP, Decision, ResourceLedger, Row
 from sprintbook.operators.requests import dedupe_request_log, normalize_requests
 from sprintbook.tables import BOOKING_COLUMNS
 
 K = ["quarter_id", "resource_name"]
 
 FOLD_INPUT = (
-    "quarter_id int, resource_name string, rtype string, ord long, seq long, kind string, id long, "
+    "quarter_id int, resource_name string, rtype string, ord long, seq long, kind string, valid boolean, id long, "
     "tribe_name string, app_name string, role string, type string, mask int, sent int, edited boolean, "
     "ts timestamp_ntz, cap int"
 )
+# Unroutable requests (no resource) are spread over this many fold groups by seq.
+UNROUTED_SALT = 64
 FOLD_OUTPUT = (
     "out string, quarter_id int, resource_name string, seq long, kind string, status string, booking_id long, "
     "cap int, conflict_mask int, sprints_mask int, dedicated boolean, id long, tribe_name string, "
@@ -160,20 +162,21 @@ def _fold_rows(requests: DataFrame, bookings: DataFrame, caps: DataFrame) -> Dat
     null = F.lit(None)
     b = bookings.select(
         "quarter_id", "resource_name", F.lit("B").alias("rtype"), F.lit(-1).cast("long").alias("ord"),
-        null.cast("long").alias("seq"), null.cast("string").alias("kind"), F.col("id"),
+        null.cast("long").alias("seq"), null.cast("string").alias("kind"), F.lit(True).alias("valid"), F.col("id"),
         "tribe_name", "app_name", "role", F.col("assignment_type").alias("type"), flags_to_mask().alias("mask"),
         null.cast("int").alias("sent"), "edited", F.col("updated_at").alias("ts"), null.cast("int").alias("cap"))
     c = caps.select(
         "quarter_id", "resource_name", F.lit("C").alias("rtype"), F.lit(-1).cast("long").alias("ord"),
-        null.cast("long").alias("seq"), null.cast("string").alias("kind"), null.cast("long").alias("id"),
-        F.col("tribe").alias("tribe_name"), null.cast("string").alias("app_name"), null.cast("string").alias("role"),
+        null.cast("long").alias("seq"), null.cast("string").alias("kind"), F.lit(True).alias("valid"),
+        null.cast("long").alias("id"), F.col("tribe").alias("tribe_name"), null.cast("string").alias("app_name"), null.cast("string").alias("role"),
         null.cast("string").alias("type"), null.cast("int").alias("mask"), null.cast("int").alias("sent"),
         null.cast("boolean").alias("edited"), null.cast("timestamp_ntz").alias("ts"), F.col("quota").alias("cap"))
     r = requests.select(
         "quarter_id", "resource_name", F.lit("R").alias("rtype"), F.col("seq").alias("ord"), "seq", "kind",
-        F.col("booking_id").alias("id"), "tribe_name", "app_name", "role", "type", F.col("want").alias("mask"),
+        F.col("valid"), F.col("booking_id").alias("id"), "tribe_name", "app_name", "role", "type", F.col("want").alias("mask"),
         "sent", null.cast("boolean").alias("edited"), "ts", "cap")
-    return b.unionByName(c).unionByName(r)
+    salt = F.when(F.col("resource_name").isNull(), F.col("seq") % F.lit(UNROUTED_SALT)).otherwise(F.lit(0))
+    return b.unionByName(c).unionByName(r).withColumn("_salt", salt.cast("int"))
 
 
 _OUT_SCHEMA = pa.schema([
@@ -224,6 +227,10 @@ def apply_record(ledger: ResourceLedger, cols: dict, i: int):
     kind = cols["kind"][i]
     seq = cols["seq"][i]
     ts = cols["ts"][i]
+    if not cols["valid"][i]:
+        return Decision("invalid")
+    if cols["resource_name"][i] is None:
+        return Decision("not_found")
     if kind == "add":
         return ledger.add(seq, ts, cols["tribe_name"][i], cols["app_name"][i], cols["role"][i],
                           cols["type"][i], cols["cap"][i], cols["mask"][i])
@@ -250,9 +257,9 @@ def fold_function(id_base: int, shared_cap: int = DEFAULT_SHARED_CAP):
         last_ord = None
         for batch in batches:
             cols = batch.to_pydict()
-            quarters, resources, ords = cols["quarter_id"], cols["resource_name"], cols["ord"]
+            quarters, resources, salts, ords = cols["quarter_id"], cols["resource_name"], cols["_salt"], cols["ord"]
             for i in range(batch.num_rows):
-                key = (quarters[i], resources[i])
+                key = (quarters[i], resources[i], salts[i])
                 if key != current:
                     if ledger is not None:
                         out.rows(current[0], current[1], ledger)
@@ -277,15 +284,6 @@ def fold_function(id_base: int, shared_cap: int = DEFAULT_SHARED_CAP):
     return fold
 
 
-def static_decisions(resolved: DataFrame) -> DataFrame:
-    """Decisions that need no state: invalid payloads and targets that cannot exist."""
-    status = F.when(~F.col("valid"), F.lit("invalid")).otherwise(F.lit("not_found"))
-    return resolved.where(~F.col("valid") | F.col("resource_name").isNull()).select(
-        "seq", "quarter_id", "kind", status.alias("status"), F.lit(None).cast("long").alias("booking_id"),
-        F.lit(None).cast("int").alias("cap"), F.lit(None).cast("int").alias("conflict_mask"),
-        F.lit(None).cast("int").alias("sprints_mask"), F.lit(None).cast("boolean").alias("dedicated"))
-
-
 class Replay:
     """Decisions and final bookings of one replay; both come from a single fold."""
 
@@ -329,12 +327,10 @@ def replay(log: DataFrame, reservations: DataFrame, resources: DataFrame, tribes
     req = prepared_requests(log).where(F.col("kind").isin(*kinds))
     routing = routing_bookings if routing_bookings is not None else bookings
     resolved = resolve_requests(req, reservations, resources, tribes, routing)
-    static = static_decisions(resolved)
-    to_fold = resolved.where(F.col("valid") & F.col("resource_name").isNotNull())
     caps = edit_cap_rows(reservations, resources, tribes)
-    fold_in = _fold_rows(to_fold, bookings, caps)
+    fold_in = _fold_rows(resolved, bookings, caps)
     n = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = fold_in.repartition(n, *K).sortWithinPartitions(*K, "ord")
+    ordered = fold_in.repartition(n, *K, "_salt").sortWithinPartitions(*K, "_salt", "ord")
     folded = ordered.mapInArrow(fold_function(base, shared_cap), FOLD_OUTPUT)
 
     decided = folded.where(F.col("out") == "D").select(
@@ -342,7 +338,7 @@ def replay(log: DataFrame, reservations: DataFrame, resources: DataFrame, tribes
     touched = folded.where(F.col("out") == "B").select(
         "id", "quarter_id", "tribe_name", "app_name", "resource_name", "role", "assignment_type", "mask", "edited",
         "updated_at")
-    return Replay(static.unionByName(decided), touched, bookings, resolved)
+    return Replay(decided, touched, bookings, resolved)
 
 
 def merge_bookings(bookings: DataFrame, incoming: DataFrame) -> DataFrame:
