@@ -11,8 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPRINTS = (1, 2, 3, 4, 5, 6)
-FLAG_COLUMNS = tuple(f"s{i}" for i in SPRINTS)
-FULL_MASK = 0b111111
 
 
 def flags_to_mask(prefix: str = "") -> Column:
@@ -52,16 +50,6 @@ def sprint_bit(sprint: Column) -> Column:
     return F.pow(F.lit(2), sprint - F.lit(1)).cast("int")
 
 
-def has_sprint(mask: Column, sprint: Column) -> Column:
-    """True when ``sprint`` (1..6) is in ``mask``."""
-    return mask.bitwiseAND(sprint_bit(sprint)) != 0
-
-
-def true_flag_count(prefix: str = "") -> Column:
-    """Number of true flags in one row; a NULL flag is false."""
-    return mask_size(flags_to_mask(prefix))
-
-
 def sprint_label(mask: Column) -> Column:
     """``'S1, S3'`` for a set, or an em dash when it is empty."""
     parts = [F.when((mask.bitwiseAND(F.lit(1 << (i - 1)))) != 0, F.lit(f"S{i}")) for i in SPRINTS]

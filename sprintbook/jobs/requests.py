@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintbook.functions.sprints import flags_to_mask
 from sprintbook.jobs._schema import conform
 from sprintbook.operators import admission as adm
 from sprintbook.operators import requests as rq

@@ -32,11 +32,6 @@ from sprintbook.tables import BOOKING_COLUMNS
 
 K = ["quarter_id", "resource_name"]
 
-FOLD_INPUT = (
-    "quarter_id int, resource_name string, rtype string, ord long, seq long, kind string, valid boolean, id long, "
-    "tribe_name string, app_name string, role string, type string, mask int, sent int, edited boolean, "
-    "ts timestamp_ntz, cap int"
-)
 # Unroutable requests (no resource) are spread over this many fold groups by seq.
 UNROUTED_SALT = 64
 FOLD_OUTPUT = (
@@ -46,9 +41,6 @@ FOLD_OUTPUT = (
 )
 _OUT_FIELDS = [f.strip().split(" ")[0] for f in FOLD_OUTPUT.split(",")]
 
-DECISION_COLUMNS = ["seq", "quarter_id", "kind", "status", "booking_id", "cap", "conflict_sprints", "sprints"]
-
-
 def id_base_of(bookings: DataFrame) -> int:
     """One above the highest starting booking id (a single aggregated value)."""
     top = bookings.agg(F.max("id").alias("m")).first()["m"]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintbook.functions.sprints import (
-    SPRINTS, flags_to_mask, mask_size, mask_to_array, sprint_bit, sprint_label,
+    SPRINTS, flags_to_mask, mask_size, mask_to_array, sprint_bit,
 )
 
 K = ["quarter_id", "resource_name"]
@@ -182,11 +182,6 @@ def history_booking_trend(history: DataFrame) -> DataFrame:
     )
 
 
-def search_label(bookings: DataFrame) -> DataFrame:
-    """Bookings with a readable label of their sprints."""
-    return bookings.withColumn("sprint_label", sprint_label(flags_to_mask()))
-
-
 # Reference SQL (DuckDB, tables registered as views under their names) for tests.
 _MASK_SQL = ("(CASE WHEN s1 THEN 1 ELSE 0 END + CASE WHEN s2 THEN 2 ELSE 0 END + CASE WHEN s3 THEN 4 ELSE 0 END"
              " + CASE WHEN s4 THEN 8 ELSE 0 END + CASE WHEN s5 THEN 16 ELSE 0 END + CASE WHEN s6 THEN 32 ELSE 0 END)")
