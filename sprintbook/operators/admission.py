@@ -100,8 +100,21 @@ def replace_targets(reservations: DataFrame, resources: DataFrame, tribes: DataF
                         F.col("r.assign_type").alias("p_type"), "p_cap")
 
 
-def resolve_requests(req: DataFrame, reservations: DataFrame, resources: DataFrame, tribes: DataFrame,
-                     bookings: DataFrame) -> DataFrame:
+def request_lookups(reservations: DataFrame, resources: DataFrame, tribes: DataFrame,
+                    bookings: DataFrame) -> dict[str, DataFrame]:
+    """The lookup tables request resolution joins against, keyed by name."""
+    reps = replace_targets(reservations, resources, tribes).withColumnRenamed("quarter_id", "p_q").withColumnRenamed(
+        "resource_id", "p_rid").withColumnRenamed("tribe_name", "p_tribe")
+    return {
+        "adds": add_targets(reservations, resources),
+        "replaces": reps,
+        "starts": bookings.select(F.col("id").alias("e_id"), F.col("quarter_id").alias("e_q"),
+                                  F.col("resource_name").alias("e_res")),
+        "resource_names": resources.select(F.col("id").alias("b_rid"), F.col("name").alias("b_res")),
+    }
+
+
+def resolve_with(req: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Every request with its scope key, tribe, app, role, type and cap, in one pass of left joins.
 
     add: its reservation; replace: the lowest-id reservation of its tribe (dimension name) and
@@ -109,24 +122,17 @@ def resolve_requests(req: DataFrame, reservations: DataFrame, resources: DataFra
     ``resource_name`` means the target cannot exist.
     """
     kind = F.col("kind")
-    adds = add_targets(reservations, resources)
-    reps = replace_targets(reservations, resources, tribes).withColumnRenamed("quarter_id", "p_q").withColumnRenamed(
-        "resource_id", "p_rid").withColumnRenamed("tribe_name", "p_tribe")
-    start = bookings.select(F.col("id").alias("e_id"), F.col("quarter_id").alias("e_q"),
-                            F.col("resource_name").alias("e_res"))
-    by_id = resources.select(F.col("id").alias("b_rid"), F.col("name").alias("b_res"))
     j = (
-        req.join(adds, ["reservation_id", "quarter_id"], "left")
-        .join(reps, (kind == "replace") & (F.col("quarter_id") == F.col("p_q"))
+        req.join(lookups["adds"], ["reservation_id", "quarter_id"], "left")
+        .join(lookups["replaces"], (kind == "replace") & (F.col("quarter_id") == F.col("p_q"))
               & (F.col("resource_id") == F.col("p_rid")) & (F.col("tribe_name") == F.col("p_tribe")), "left")
-        .join(start, (kind == "edit") & (F.col("booking_id") == F.col("e_id"))
+        .join(lookups["starts"], (kind == "edit") & (F.col("booking_id") == F.col("e_id"))
               & (F.col("quarter_id") == F.col("e_q")), "left")
-        .join(by_id, (kind == "edit") & (F.col("resource_id") == F.col("b_rid")), "left")
+        .join(lookups["resource_names"], (kind == "edit") & (F.col("resource_id") == F.col("b_rid")), "left")
     )
 
-    def pick(add, rep, edit=None):
-        out = F.when(kind == "add", F.col(add)).when(kind == "replace", F.col(rep))
-        return out.when(kind == "edit", F.col(edit)) if edit else out
+    def pick(add, rep):
+        return F.when(kind == "add", F.col(add)).when(kind == "replace", F.col(rep))
 
     return j.select(
         "seq", "ts", "quarter_id", "kind", "valid",
@@ -140,6 +146,12 @@ def resolve_requests(req: DataFrame, reservations: DataFrame, resources: DataFra
     )
 
 
+def resolve_requests(req: DataFrame, reservations: DataFrame, resources: DataFrame, tribes: DataFrame,
+                     bookings: DataFrame) -> DataFrame:
+    """``resolve_with`` over lookups built from the given tables."""
+    return resolve_with(req, request_lookups(reservations, resources, tribes, bookings))
+
+
 def edit_cap_rows(reservations: DataFrame, resources: DataFrame, tribes: DataFrame) -> DataFrame:
     """Per key and tribe name (dimension or stored): the newest reservation's quota, for edits."""
     rsv = reservations.join(_resources(resources), reservations["resource_id"] == F.col("rid"))

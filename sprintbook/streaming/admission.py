@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sprintbook.functions.sprints import flags_to_mask, mask_to_array, mask_to_flags
-from sprintbook.operators.admission import K, edit_cap_rows, resolve_requests
+from sprintbook.operators.admission import K, edit_cap_rows, request_lookups, resolve_with
 from sprintbook.operators.ledger import DEFAULT_SHARED_CAP, ResourceLedger, Row
 from sprintbook.operators.requests import normalize_requests
 from sprintbook.tables import BOOKING_COLUMNS, SCHEMAS
@@ -151,8 +151,24 @@ def seed_ledgers(bookings: DataFrame, reservations: DataFrame, resources: DataFr
         F.coalesce("caps", F.create_map().cast("map<string,int>")).alias("caps"))).alias("seed"))
 
 
-def decision_stream(requests_stream: DataFrame, reservations: DataFrame, resources: DataFrame,
-                    tribes: DataFrame, bookings: DataFrame, id_base: int,
+def stage_lookups(spark: SparkSession, reservations: DataFrame, resources: DataFrame, tribes: DataFrame,
+                  bookings: DataFrame, staging: str) -> dict[str, DataFrame]:
+    """Compute the static lookups once and read them back from ``staging``.
+
+    A stream-static join evaluates its static side again for every micro-batch; writing the
+    aggregated lookups once turns each batch's work into plain joins.
+    """
+    tables = dict(request_lookups(reservations, resources, tribes, bookings))
+    tables["seeds"] = seed_ledgers(bookings, reservations, resources, tribes)
+    staged = {}
+    for name, df in tables.items():
+        path = f"{staging}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        staged[name] = spark.read.parquet(path)
+    return staged
+
+
+def decision_stream(requests_stream: DataFrame, lookups: dict[str, DataFrame], id_base: int,
                     shared_cap: int = DEFAULT_SHARED_CAP) -> DataFrame:
     """Streaming decisions, one per delivered request row, including repeats (as ``late``)."""
     from sprintbook.operators.admission import SPRINTS
@@ -164,14 +180,23 @@ def decision_stream(requests_stream: DataFrame, reservations: DataFrame, resourc
         sent = sent + F.when(F.col(f"s{i}").isNotNull(), F.lit(1 << (i - 1))).otherwise(0)
         values = values + F.when(F.col(f"s{i}"), F.lit(1 << (i - 1))).otherwise(0)
     req = norm.withColumn("sent", sent.cast("int")).withColumn("want", values.cast("int"))
-    resolved = resolve_requests(req, reservations, resources, tribes, bookings)
-    seeds = seed_ledgers(bookings, reservations, resources, tribes)
-    keyed = resolved.join(seeds, K, "left")
+    keyed = resolve_with(req, lookups).join(lookups["seeds"], K, "left")
     return keyed.groupBy(*K).applyInPandasWithState(
         state_function(id_base, shared_cap), DECISION_STREAM, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
 
 
+def load_checkpoint(base: str, quarters: DataFrame, bookings: DataFrame) -> str:
+    """A checkpoint folder named for the current plan load (current quarter and top booking id).
+
+    A new load empties bookings and renumbers ids, so it gets a new query and checkpoint.
+    """
+    from sprintbook.operators.admission import id_base_of
+    from sprintbook.operators.catalog import current_quarter_id
+
+    return f"{base.rstrip('/')}/load-q{current_quarter_id(quarters)}-b{id_base_of(bookings)}"
+
+
 def decisions_view(decisions: DataFrame) -> DataFrame:
     """Decision records in the batch replay's shape, plus ``late`` rows."""
     return decisions.select(
@@ -201,8 +226,8 @@ def request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
             .option("pathGlobFilter", file_glob).parquet(folder))
 
 
-def run_admission(spark: SparkSession, requests_folder: str, requests_glob: str, reservations: DataFrame, resources: DataFrame,
-                  tribes: DataFrame, bookings: DataFrame, sink: str, checkpoint: str,
+def run_admission(spark: SparkSession, requests_folder: str, requests_glob: str, reservations: DataFrame,
+                  resources: DataFrame, tribes: DataFrame, bookings: DataFrame, sink: str, checkpoint: str,
                   id_base: int | None = None) -> None:
     """Run the admission stream over everything available, appending decisions to ``sink``.
 
@@ -212,7 +237,8 @@ def run_admission(spark: SparkSession, requests_folder: str, requests_glob: str,
     from sprintbook.operators.admission import id_base_of
 
     base = id_base if id_base is not None else id_base_of(bookings)
-    stream = decision_stream(request_stream(spark, requests_folder, requests_glob), reservations, resources, tribes, bookings, base)
+    lookups = stage_lookups(spark, reservations, resources, tribes, bookings, f"{checkpoint.rstrip('/')}-lookups")
+    stream = decision_stream(request_stream(spark, requests_folder, requests_glob), lookups, base)
     query = (stream.writeStream.format("parquet").option("path", sink)
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start())
