@@ -289,14 +289,32 @@ def fold_function(id_base: int, shared_cap: int = DEFAULT_SHARED_CAP):
 
 
 class Replay:
-    """Decisions and final bookings of one replay; both come from a single fold."""
+    """Decisions and final bookings of one replay; both come from the same fold output."""
 
-    def __init__(self, decisions: DataFrame, touched: DataFrame, bookings: DataFrame, resolved: DataFrame):
-        self.raw_decisions = decisions
-        self.touched = touched
+    def __init__(self, folded: DataFrame, bookings: DataFrame, resolved: DataFrame):
+        self.folded = folded
         self.start = bookings
         self.resolved = resolved
 
+    def written(self, path: str) -> "Replay":
+        """Write the fold output once to ``path`` and read both results from there.
+
+        Without this, asking for decisions and for bookings runs the fold twice.
+        """
+        self.folded.write.mode("overwrite").parquet(path)
+        return Replay(self.folded.sparkSession.read.parquet(path), self.start, self.resolved)
+
+    @property
+    def raw_decisions(self) -> DataFrame:
+        return self.folded.where(F.col("out") == "D").select(
+            "seq", "quarter_id", "kind", "status", "booking_id", "cap", "conflict_mask", "sprints_mask", "dedicated")
+
+    @property
+    def touched(self) -> DataFrame:
+        return self.folded.where(F.col("out") == "B").select(
+            "id", "quarter_id", "tribe_name", "app_name", "resource_name", "role", "assignment_type", "mask",
+            "edited", "updated_at")
+
     @property
     def decisions(self) -> DataFrame:
         """One row per request: status, booking, cap, conflicting sprints and the row's sprints after."""
@@ -311,10 +329,11 @@ class Replay:
     @property
     def bookings(self) -> DataFrame:
         """Final bookings: untouched starting rows unchanged, touched rows as the log left them."""
-        rows = self.touched.select(
+        touched = self.touched
+        rows = touched.select(
             "id", "quarter_id", "tribe_name", "app_name", "resource_name", "role", "assignment_type",
             *mask_to_flags(F.col("mask")), "edited", "updated_at")
-        kept = self.start.join(self.touched.select("id"), "id", "left_anti")
+        kept = self.start.join(touched.select("id"), "id", "left_anti")
         return kept.select(*BOOKING_COLUMNS).unionByName(rows.select(*BOOKING_COLUMNS))
 
 
@@ -337,12 +356,7 @@ def replay(log: DataFrame, reservations: DataFrame, resources: DataFrame, tribes
     ordered = fold_in.repartition(n, *K, "_salt").sortWithinPartitions(*K, "_salt", "ord")
     folded = ordered.mapInArrow(fold_function(base, shared_cap), FOLD_OUTPUT)
 
-    decided = folded.where(F.col("out") == "D").select(
-        "seq", "quarter_id", "kind", "status", "booking_id", "cap", "conflict_mask", "sprints_mask", "dedicated")
-    touched = folded.where(F.col("out") == "B").select(
-        "id", "quarter_id", "tribe_name", "app_name", "resource_name", "role", "assignment_type", "mask", "edited",
-        "updated_at")
-    return Replay(decided, touched, bookings, resolved)
+    return Replay(folded, bookings, resolved)
 
 
 def merge_bookings(bookings: DataFrame, incoming: DataFrame) -> DataFrame:

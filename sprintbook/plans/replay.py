@@ -25,6 +25,15 @@ def seq_ranges(log: DataFrame, n_ranges: int) -> list[tuple[int, int]]:
     return [(a, min(a + width, hi)) for a in range(lo, hi, width)]
 
 
+def replay_log(spark: SparkSession, log: DataFrame, reservations: DataFrame, resources: DataFrame,
+               tribes: DataFrame, bookings: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Replay the whole log in one pass, writing decisions and final bookings below ``out``."""
+    result = replay(log, reservations, resources, tribes, bookings).written(f"{out}/fold")
+    result.decisions.write.mode("overwrite").parquet(f"{out}/decisions")
+    result.bookings.write.mode("overwrite").parquet(f"{out}/bookings")
+    return spark.read.parquet(f"{out}/decisions"), spark.read.parquet(f"{out}/bookings")
+
+
 def replay_in_ranges(spark: SparkSession, log: DataFrame, reservations: DataFrame, resources: DataFrame,
                      tribes: DataFrame, bookings: DataFrame, out: str, n_ranges: int = 4) -> tuple[DataFrame, DataFrame]:
     """Replay ``log`` range by range into ``out``; returns (decisions, final bookings) read back."""
@@ -32,7 +41,8 @@ def replay_in_ranges(spark: SparkSession, log: DataFrame, reservations: DataFram
     current = bookings
     for i, (lo, hi) in enumerate(seq_ranges(log, n_ranges)):
         part = log.where((F.col("seq") >= lo) & (F.col("seq") < hi))
-        result = replay(part, reservations, resources, tribes, current, id_base=base, routing_bookings=bookings)
+        result = replay(part, reservations, resources, tribes, current, id_base=base,
+                        routing_bookings=bookings).written(f"{out}/fold/range={i}")
         result.decisions.write.mode("overwrite").parquet(f"{out}/decisions/range={i}")
         result.bookings.write.mode("overwrite").parquet(f"{out}/bookings/range={i}")
         current = spark.read.parquet(f"{out}/bookings/range={i}")
