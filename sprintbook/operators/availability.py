@@ -454,3 +454,35 @@ SELECT r.id,
             ELSE [r.tribe_name] END AS tribes
 FROM reservations r JOIN g ON g.quarter_id = r.quarter_id AND g.resource_id = r.resource_id
 """
+
+EDIT_OPTIONS_SQL = f"""
+WITH m AS (SELECT *, {_MASK} AS mask FROM bookings),
+t AS (SELECT quarter_id, resource_name, role, tribe_name, bit_or(mask) AS tm, sum(bit_count(mask)) AS tf
+      FROM m GROUP BY ALL),
+o AS (SELECT a.quarter_id, a.resource_name, a.role, a.tribe_name, bit_or(b.tm) AS others
+      FROM t a LEFT JOIN t b ON b.quarter_id = a.quarter_id AND b.resource_name = a.resource_name
+           AND b.role = a.role AND b.tribe_name IS NOT NULL AND b.tribe_name <> a.tribe_name
+      GROUP BY ALL),
+r AS (SELECT x.quarter_id, s.name AS resource_name, s.role AS role, x.tribe_name, x.assign_type, x.reserved_sprints
+      FROM reservations x JOIN resources s ON s.id = x.resource_id WHERE x.tribe_name IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY x.quarter_id, s.name, s.role, x.tribe_name ORDER BY x.id DESC) = 1),
+j AS (SELECT m.id, m.mask, coalesce(o.others, 0) AS others, coalesce(t.tm, 0) AS tm, coalesce(t.tf, 0) AS tf,
+             CASE WHEN r.quarter_id IS NOT NULL
+                  THEN CASE WHEN r.assign_type IS NULL OR r.assign_type = '' THEN 'Shared' ELSE r.assign_type END
+                  ELSE CASE WHEN m.assignment_type IS NULL OR m.assignment_type = '' THEN 'Shared'
+                            ELSE m.assignment_type END END AS type,
+             r.reserved_sprints AS quota
+      FROM m
+      LEFT JOIN t ON t.quarter_id = m.quarter_id AND t.resource_name = m.resource_name AND t.role = m.role
+           AND t.tribe_name = m.tribe_name
+      LEFT JOIN o ON o.quarter_id = m.quarter_id AND o.resource_name = m.resource_name AND o.role = m.role
+           AND o.tribe_name = m.tribe_name
+      LEFT JOIN r ON r.quarter_id = m.quarter_id AND r.resource_name = m.resource_name AND r.role = m.role
+           AND r.tribe_name = m.tribe_name)
+SELECT id,
+       CAST(list_filter(range(1, 7), lambda x: ((others & ~tm & ~mask) >> (x - 1)) & 1 = 1) AS INT[]) AS locked,
+       type,
+       CAST(CASE WHEN type = 'Dedicated' OR quota IS NULL OR quota = 0 THEN 6 ELSE quota END AS INT) AS cap,
+       CAST(greatest(0, tf - bit_count(mask)) AS BIGINT) AS base_used
+FROM j
+"""

@@ -359,3 +359,29 @@ SELECT id, coalesce(name, label) AS name, is_current, created_at FROM quarters
 SCAN_QUARTER_SQL = """
 SELECT * FROM bookings WHERE quarter_id = (SELECT min(id) FROM quarters WHERE is_current)
 """
+
+LIST_QUARTERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC NULLS FIRST, id) AS INT) AS pos, id,
+       coalesce(name, label) AS title, is_current, created_at
+FROM quarters
+"""
+
+LIST_RESOURCES_SQL = """
+SELECT row_number() OVER (ORDER BY name, id) AS pos, id, name FROM resources
+"""
+
+SEARCH_BOOKINGS_SQL = """
+SELECT row_number() OVER (ORDER BY updated_at DESC NULLS LAST, id DESC) AS pos, *,
+       coalesce(nullif(concat_ws(', ', CASE WHEN s1 THEN 'S1' END, CASE WHEN s2 THEN 'S2' END,
+                                 CASE WHEN s3 THEN 'S3' END, CASE WHEN s4 THEN 'S4' END,
+                                 CASE WHEN s5 THEN 'S5' END, CASE WHEN s6 THEN 'S6' END), ''), '—') AS sprint_label
+FROM bookings WHERE quarter_id = (SELECT min(id) FROM quarters WHERE is_current)
+"""
+
+SEARCH_RESERVATIONS_SQL = """
+SELECT row_number() OVER (ORDER BY r.tribe_name NULLS LAST, s.name NULLS LAST, r.id) AS pos, r.id AS temp_id,
+       r.tribe_name AS tribe, r.assign_type AS type, r.app_name AS app, s.name AS resource_name, s.role AS role,
+       r.resource_id, r.reserved_sprints AS reserved
+FROM reservations r JOIN resources s ON s.id = r.resource_id
+WHERE r.quarter_id = (SELECT min(id) FROM quarters WHERE is_current)
+"""
