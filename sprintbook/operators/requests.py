@@ -260,3 +260,81 @@ SELECT seq, ts, quarter_id, prior_max_ts,
        quarter_id NOT IN (SELECT DISTINCT quarter_id FROM reservations) AS outside_quarter
 FROM p WHERE ts < prior_max_ts
 """
+
+# White space for the reference SQL: DuckDB's regular expressions treat \s as ASCII only.
+_WS_SQL = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _sql_strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')"
+
+
+def _sql_flag(i: int) -> str:
+    path = f"'$.s{i}'"
+    t = f"json_type(jb, {path})"
+    return (f"CASE WHEN {t} IS NULL THEN NULL WHEN {t} = 'BOOLEAN' THEN CAST(json_extract(jb, {path}) AS BOOLEAN)"
+            f" WHEN {t} IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(jb, {path}) AS DOUBLE) <> 0"
+            f" WHEN {t} = 'VARCHAR' THEN lower({_sql_strip(f'json_extract_string(jb, {path})')})"
+            f" IN ('1', 'true', 't', 'yes', 'y') ELSE false END")
+
+
+NORMALIZED_REQUESTS_CTE = f"""
+d AS (SELECT DISTINCT * FROM booking_requests),
+j AS (SELECT *, CASE WHEN json_valid(body) THEN body ELSE 'null' END AS jb FROM d),
+p AS (SELECT *, json_type(jb) = 'OBJECT' AS is_object FROM j),
+q AS (SELECT *,
+        CASE WHEN is_object THEN json_type(jb, '$.sprints') END AS sprints_t,
+        CASE WHEN is_object AND json_type(jb, '$.sprints') = 'ARRAY'
+             THEN list_transform(CAST(json_extract(jb, '$.sprints[*]') AS JSON[]), lambda x:
+                  CASE json_type(x)
+                    WHEN 'BOOLEAN' THEN CASE WHEN CAST(x AS BOOLEAN) THEN 1.0 ELSE 0.0 END
+                    WHEN 'BIGINT' THEN CAST(x AS DOUBLE) WHEN 'UBIGINT' THEN CAST(x AS DOUBLE)
+                    WHEN 'DOUBLE' THEN CAST(x AS DOUBLE)
+                    WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(x, '$'),
+                                                  '{_WS_SQL}*[+-]?[0-9]+{_WS_SQL}*')
+                                             THEN CAST({_sql_strip("json_extract_string(x, '$')")} AS DOUBLE) END
+                  END) END AS vals,
+        CASE WHEN is_object AND json_type(jb, '$.tribe') = 'VARCHAR'
+             THEN nullif({_sql_strip("json_extract_string(jb, '$.tribe')")}, '') END AS tribe,
+        CASE WHEN is_object AND json_type(jb, '$.resource_id') IN ('BIGINT', 'UBIGINT')
+             THEN CAST(json_extract(jb, '$.resource_id') AS BIGINT) END AS rid
+      FROM p),
+v AS (SELECT *,
+        coalesce(is_object AND CASE kind
+          WHEN 'add' THEN sprints_t IS NULL OR (sprints_t = 'ARRAY' AND list_bool_and(list_transform(vals, lambda x: x IS NOT NULL)) IS NOT false)
+          WHEN 'replace' THEN tribe IS NOT NULL AND rid IS NOT NULL
+          WHEN 'edit' THEN true ELSE false END, false) AS valid,
+        coalesce(list_transform(list_filter(vals, lambda x: x >= 1 AND x < 7), lambda x: CAST(trunc(x) AS INT)), []) AS nums
+      FROM q),
+normalized AS (
+  SELECT seq, ts, quarter_id, kind, valid,
+         CASE WHEN kind = 'add' THEN target_id END AS reservation_id,
+         CASE WHEN kind = 'edit' THEN target_id END AS booking_id,
+         CASE WHEN kind = 'replace' THEN tribe END AS tribe_name,
+         CASE WHEN kind IN ('replace', 'edit') THEN rid END AS resource_id,
+         {", ".join(f"CASE WHEN valid THEN CASE kind WHEN 'add' THEN list_contains(nums, {i}) WHEN 'replace' THEN coalesce({_sql_flag(i)}, false) WHEN 'edit' THEN {_sql_flag(i)} END END AS s{i}" for i in range(1, 7))}
+  FROM v)"""
+
+NORMALIZE_REQUESTS_SQL = f"WITH {NORMALIZED_REQUESTS_CTE} SELECT * FROM normalized"
+
+SPRINT_DEMAND_SQL = f"""
+WITH {NORMALIZED_REQUESTS_CTE},
+asks AS ({" UNION ALL ".join(f"SELECT quarter_id, kind, {i} AS sprint FROM normalized WHERE valid AND s{i}" for i in range(1, 7))})
+SELECT quarter_id, kind, sprint, count(*) AS n FROM asks GROUP BY ALL
+"""
+
+UNMATCHED_REQUESTS_SQL = f"""
+WITH {NORMALIZED_REQUESTS_CTE}
+SELECT seq, kind, quarter_id, reservation_id AS target_id FROM normalized n
+WHERE valid AND kind = 'add'
+  AND NOT EXISTS (SELECT 1 FROM reservations r WHERE r.id = n.reservation_id AND r.quarter_id = n.quarter_id)
+UNION ALL
+SELECT seq, kind, quarter_id, booking_id FROM normalized n
+WHERE valid AND kind = 'edit'
+  AND NOT EXISTS (SELECT 1 FROM bookings b WHERE b.id = n.booking_id AND b.quarter_id = n.quarter_id)
+UNION ALL
+SELECT seq, kind, quarter_id, CAST(NULL AS BIGINT) FROM normalized n
+WHERE valid AND kind = 'replace'
+  AND NOT EXISTS (SELECT 1 FROM reservations r JOIN tribes t ON t.id = r.tribe_id
+                  WHERE r.quarter_id = n.quarter_id AND r.resource_id = n.resource_id AND t.name = n.tribe_name)
+"""
