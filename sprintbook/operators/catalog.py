@@ -385,3 +385,51 @@ SELECT row_number() OVER (ORDER BY r.tribe_name NULLS LAST, s.name NULLS LAST, r
 FROM reservations r JOIN resources s ON s.id = r.resource_id
 WHERE r.quarter_id = (SELECT min(id) FROM quarters WHERE is_current)
 """
+
+SNAPSHOT_QUARTER_HISTORY_SQL = """
+SELECT * FROM booking_history WHERE quarter_id <> (SELECT min(id) FROM quarters WHERE is_current)
+UNION ALL
+SELECT (SELECT min(id) FROM quarters WHERE is_current), id, tribe_name, app_name, resource_name, role,
+       assignment_type, s1, s2, s3, s4, s5, s6, edited, updated_at
+FROM bookings
+"""
+
+AUDIT_CONSTRAINTS_SQL = """
+SELECT 'quarters' AS table_name, 'title_dup' AS rule,
+       (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM quarters WHERE coalesce(name, label) IS NOT NULL
+                                         GROUP BY coalesce(name, label) HAVING count(*) > 1)) AS n
+UNION ALL SELECT 'quarters', 'many_current',
+       (SELECT CASE WHEN count(*) > 1 THEN count(*) ELSE 0 END FROM quarters WHERE is_current)
+UNION ALL SELECT 'tribes', 'name_null', (SELECT count(*) FROM tribes WHERE name IS NULL)
+UNION ALL SELECT 'tribes', 'name_dup', (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM tribes
+       WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1))
+UNION ALL SELECT 'apps', 'name_null', (SELECT count(*) FROM apps WHERE name IS NULL)
+UNION ALL SELECT 'apps', 'name_dup', (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM apps
+       WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1))
+UNION ALL SELECT 'resources', 'name_dup', (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM resources
+       WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1))
+UNION ALL SELECT 'resources', 'role_null', (SELECT count(*) FROM resources WHERE role IS NULL)
+UNION ALL SELECT 'reservations', 'tribe_fk', (SELECT count(*) FROM reservations r
+       WHERE tribe_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tribes t WHERE t.id = r.tribe_id))
+UNION ALL SELECT 'reservations', 'app_fk', (SELECT count(*) FROM reservations r
+       WHERE app_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM apps a WHERE a.id = r.app_id))
+UNION ALL SELECT 'reservations', 'resource_fk', (SELECT count(*) FROM reservations r
+       WHERE resource_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM resources s WHERE s.id = r.resource_id))
+UNION ALL SELECT 'reservations', 'quarter_fk', (SELECT count(*) FROM reservations r
+       WHERE quarter_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM quarters q WHERE q.id = r.quarter_id))
+UNION ALL SELECT 'reservations', 'quota_null', (SELECT count(*) FROM reservations WHERE reserved_sprints IS NULL)
+UNION ALL SELECT 'reservations', 'quota_range',
+       (SELECT count(*) FROM reservations WHERE reserved_sprints < 0 OR reserved_sprints > 6)
+UNION ALL SELECT 'reservations', 'type_domain', (SELECT count(*) FROM reservations
+       WHERE assign_type IS NULL OR assign_type NOT IN ('Dedicated', 'Shared'))
+UNION ALL SELECT 'bookings', 'quarter_fk', (SELECT count(*) FROM bookings b
+       WHERE quarter_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM quarters q WHERE q.id = b.quarter_id))
+UNION ALL SELECT 'bookings', 'type_domain', (SELECT count(*) FROM bookings
+       WHERE assignment_type IS NULL OR assignment_type NOT IN ('Dedicated', 'Shared'))
+UNION ALL SELECT 'bookings', 'flag_null', (SELECT count(*) FROM bookings
+       WHERE s1 IS NULL OR s2 IS NULL OR s3 IS NULL OR s4 IS NULL OR s5 IS NULL OR s6 IS NULL)
+UNION ALL SELECT 'bookings', 'key_dup', (SELECT coalesce(sum(c), 0) FROM (SELECT count(*) AS c FROM bookings
+       WHERE quarter_id IS NOT NULL AND tribe_name IS NOT NULL AND app_name IS NOT NULL AND resource_name IS NOT NULL
+         AND role IS NOT NULL
+       GROUP BY quarter_id, tribe_name, app_name, resource_name, role HAVING count(*) > 1))
+"""
