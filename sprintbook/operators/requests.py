@@ -338,3 +338,43 @@ WHERE valid AND kind = 'replace'
   AND NOT EXISTS (SELECT 1 FROM reservations r JOIN tribes t ON t.id = r.tribe_id
                   WHERE r.quarter_id = n.quarter_id AND r.resource_id = n.resource_id AND t.name = n.tribe_name)
 """
+
+MERGE_BOOKINGS_SQL = f"""
+WITH {NORMALIZED_REQUESTS_CTE},
+adds AS (
+  SELECT n.seq, n.ts, n.quarter_id, r.tribe_name, r.app_name, s.name AS resource_name, s.role,
+         CASE WHEN trim(r.assign_type) IS NULL OR trim(r.assign_type) = '' THEN 'Shared'
+              ELSE trim(r.assign_type) END AS assignment_type,
+         {" + ".join(f"CASE WHEN n.s{i} THEN {1 << (i - 1)} ELSE 0 END" for i in range(1, 7))} AS mask
+  FROM normalized n JOIN reservations r ON r.id = n.reservation_id AND r.quarter_id = n.quarter_id
+  JOIN resources s ON s.id = r.resource_id
+  WHERE n.valid AND n.kind = 'add'),
+inc AS (
+  SELECT quarter_id, tribe_name, resource_name, role, bit_or(mask) AS in_mask,
+         arg_max_null(assignment_type, (ts, seq)) AS last_type, max(ts) AS last_ts,
+         arg_min_null(app_name, seq) AS first_app, arg_min_null(assignment_type, seq) AS first_type,
+         min(seq) AS first_seq
+  FROM adds GROUP BY ALL),
+firsts AS (SELECT quarter_id, tribe_name, resource_name, role, min(id) AS id FROM bookings GROUP BY ALL),
+t AS (SELECT f.id, i.* FROM firsts f JOIN inc i ON i.quarter_id = f.quarter_id AND i.tribe_name = f.tribe_name
+      AND i.resource_name = f.resource_name AND i.role = f.role)
+SELECT b.id, b.quarter_id, b.tribe_name, b.app_name, b.resource_name, b.role,
+       CASE WHEN t.id IS NOT NULL THEN t.last_type ELSE b.assignment_type END AS assignment_type,
+       {", ".join(f"CASE WHEN t.id IS NOT NULL THEN coalesce(b.s{i}, false) OR (t.in_mask & {1 << (i - 1)} <> 0) ELSE b.s{i} END AS s{i}" for i in range(1, 7))},
+       b.edited, CASE WHEN t.id IS NOT NULL THEN t.last_ts ELSE b.updated_at END AS updated_at
+FROM bookings b LEFT JOIN t ON t.id = b.id
+UNION ALL
+SELECT (SELECT max(id) + 1 FROM bookings) + i.first_seq, i.quarter_id, i.tribe_name, i.first_app, i.resource_name,
+       i.role, i.first_type, {", ".join(f"i.in_mask & {1 << (i - 1)} <> 0" for i in range(1, 7))}, false, i.last_ts
+FROM inc i
+WHERE NOT EXISTS (SELECT 1 FROM firsts f WHERE f.quarter_id = i.quarter_id AND f.tribe_name = i.tribe_name
+                  AND f.resource_name = i.resource_name AND f.role = i.role)
+"""
+
+INGEST_REQUEST_LOG_SQL = f"""
+WITH {NORMALIZED_REQUESTS_CTE}
+SELECT seq, ts, quarter_id, kind, target_id, body,
+       CASE WHEN kind IS NULL OR kind NOT IN ('add', 'replace', 'edit') THEN 'bad_kind'
+            WHEN NOT is_object THEN 'bad_json' WHEN NOT valid THEN 'invalid' ELSE 'ok' END AS status
+FROM v
+"""
