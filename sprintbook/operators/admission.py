@@ -404,3 +404,166 @@ def diff_bookings(old: DataFrame, new: DataFrame) -> DataFrame:
               .when(F.col("_n").isNull(), F.lit("deleted"))
               .when(~F.col("o").eqNullSafe(F.col("n")), F.lit("updated")))
     return j.select("id", change.alias("change")).where(F.col("change").isNotNull())
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for tests: the same
+# admission rules as a recursive CTE, one step per request of each (quarter, resource).
+_ROW_T = "STRUCT(id BIGINT, tribe VARCHAR, app VARCHAR, role VARCHAR, type VARCHAR, mask INTEGER, edited BOOLEAN)"
+_MASK_SQL = " + ".join(f"CASE WHEN s{i} THEN {1 << (i - 1)} ELSE 0 END" for i in range(1, 7))
+_SENT_SQL = " + ".join(f"CASE WHEN s{i} IS NOT NULL THEN {1 << (i - 1)} ELSE 0 END" for i in range(1, 7))
+
+
+def _replay_cte(kinds: tuple[str, ...]) -> str:
+    """Recursive CTEs ending in ``decisions``, for the requests of the given kinds."""
+    from sprintbook.operators.requests import NORMALIZED_REQUESTS_CTE
+
+    kind_list = ", ".join(f"'{k}'" for k in kinds)
+    MASK, SENT, ROW_T = _MASK_SQL, _SENT_SQL, _ROW_T
+    return f"""{NORMALIZED_REQUESTS_CTE},
+nm AS (SELECT *, CAST({MASK} AS INTEGER) AS want, CAST({SENT} AS INTEGER) AS sent FROM normalized
+       WHERE kind IN ({kind_list})),
+latest AS (SELECT quarter_id, resource_id, tribe_name, arg_max_null(reserved_sprints, id) AS quota
+           FROM reservations WHERE tribe_name IS NOT NULL GROUP BY ALL),
+ntr AS (SELECT quarter_id, resource_id, greatest(count(DISTINCT tribe_id), 1) AS n FROM reservations GROUP BY ALL),
+rep AS (SELECT r.quarter_id, r.resource_id, t.name AS tname, min(r.id) AS rid_min,
+               arg_min_null(r.app_name, r.id) AS app, arg_min_null(r.assign_type, r.id) AS type
+        FROM reservations r JOIN tribes t ON t.id = r.tribe_id GROUP BY ALL),
+cand AS (SELECT r.id, r.quarter_id, s.name AS res_name, r.reserved_sprints,
+                unnest(list_distinct(list_filter([t.name, r.tribe_name], lambda x: x IS NOT NULL))) AS tribe
+         FROM reservations r JOIN resources s ON s.id = r.resource_id LEFT JOIN tribes t ON t.id = r.tribe_id),
+ecap AS (SELECT quarter_id, res_name, map_from_entries(list((tribe, quota))) AS caps
+         FROM (SELECT quarter_id, res_name, tribe, coalesce(arg_max_null(reserved_sprints, id), 0) AS quota
+               FROM cand GROUP BY ALL) GROUP BY ALL),
+routed AS (
+  SELECT n.seq, n.quarter_id, n.kind, n.valid, n.booking_id, n.want, n.sent,
+         CASE n.kind WHEN 'add' THEN sa.name WHEN 'replace' THEN sp.name
+                     WHEN 'edit' THEN coalesce(bk.resource_name, se.name) END AS resource_name,
+         CASE n.kind WHEN 'add' THEN ra.tribe_name WHEN 'replace' THEN n.tribe_name END AS tribe,
+         CASE n.kind WHEN 'add' THEN ra.app_name WHEN 'replace' THEN rp.app END AS app,
+         CASE n.kind WHEN 'add' THEN sa.role WHEN 'replace' THEN sp.role END AS role,
+         CASE n.kind WHEN 'add' THEN CASE WHEN trim(ra.assign_type) IS NULL OR trim(ra.assign_type) = '' THEN 'Shared'
+                                          ELSE trim(ra.assign_type) END
+                     WHEN 'replace' THEN rp.type END AS type,
+         CASE n.kind WHEN 'add' THEN CASE WHEN trim(ra.assign_type) = 'Dedicated' THEN greatest(coalesce(la.quota, 0), 6)
+                                          ELSE coalesce(la.quota, 0) END
+                     WHEN 'replace' THEN CASE WHEN rp.type = 'Dedicated' THEN 6 ELSE greatest(1, 6 // nt.n) END END AS cap
+  FROM nm n
+  LEFT JOIN reservations ra ON n.kind = 'add' AND ra.id = n.reservation_id AND ra.quarter_id = n.quarter_id
+  LEFT JOIN resources sa ON sa.id = ra.resource_id
+  LEFT JOIN latest la ON la.quarter_id = ra.quarter_id AND la.resource_id = ra.resource_id AND la.tribe_name = ra.tribe_name
+  LEFT JOIN rep rp ON n.kind = 'replace' AND rp.quarter_id = n.quarter_id AND rp.resource_id = n.resource_id
+       AND rp.tname = n.tribe_name
+  LEFT JOIN resources sp ON rp.rid_min IS NOT NULL AND sp.id = n.resource_id
+  LEFT JOIN ntr nt ON nt.quarter_id = n.quarter_id AND nt.resource_id = n.resource_id
+  LEFT JOIN bookings bk ON n.kind = 'edit' AND bk.id = n.booking_id AND bk.quarter_id = n.quarter_id
+  LEFT JOIN resources se ON n.kind = 'edit' AND se.id = n.resource_id),
+req AS (SELECT r.*, row_number() OVER (PARTITION BY r.quarter_id, r.resource_name ORDER BY r.seq) AS rn,
+               coalesce(e.caps, MAP {{}}) AS caps, (SELECT max(id) + 1 FROM bookings) AS base
+        FROM routed r LEFT JOIN ecap e ON e.quarter_id = r.quarter_id AND e.res_name = r.resource_name
+        WHERE r.valid AND r.resource_name IS NOT NULL),
+init AS (SELECT quarter_id, resource_name,
+                list({{'id': id, 'tribe': tribe_name, 'app': app_name, 'role': role, 'type': assignment_type,
+                       'mask': CAST({MASK} AS INTEGER), 'edited': edited}}) AS rows
+         FROM bookings GROUP BY ALL),
+walk AS (
+  SELECT k.quarter_id, k.resource_name, CAST(0 AS BIGINT) AS step,
+         coalesce(i.rows, CAST([] AS {ROW_T}[])) AS rows,
+         CAST(NULL AS BIGINT) AS seq, CAST(NULL AS VARCHAR) AS kind, CAST(NULL AS VARCHAR) AS status,
+         CAST(NULL AS BIGINT) AS booking_id, CAST(NULL AS INTEGER) AS cap, CAST(NULL AS INTEGER) AS conflict,
+         CAST(NULL AS INTEGER) AS sprints, CAST(NULL AS BOOLEAN) AS dedicated
+  FROM (SELECT DISTINCT quarter_id, resource_name FROM req) k
+  LEFT JOIN init i ON i.quarter_id = k.quarter_id AND i.resource_name = k.resource_name
+  UNION ALL
+  SELECT quarter_id, resource_name, step, c_new_rows, seq, kind, c_status, c_booking_id, c_out_cap, c_conflict, c_sprints,
+         c_dedicated FROM (
+    SELECT w.quarter_id, w.resource_name, w.step + 1 AS step, r.seq, r.kind,
+      list_filter(w.rows, lambda x: r.kind <> 'add' OR x.role = r.role) AS c_scope,
+      list_filter(w.rows, lambda x: x.tribe = r.tribe AND (r.kind <> 'add' OR x.role = r.role)) AS c_mine,
+      coalesce(list_aggregate(list_transform(c_mine, lambda x: x.mask), 'bit_or'), 0) AS c_has,
+      coalesce(list_sum(list_transform(c_mine, lambda x: bit_count(x.mask))), 0) AS c_already,
+      list_min(list_transform(c_mine, lambda x: x.id)) AS c_target,
+      list_filter(w.rows, lambda x: x.id = c_target)[1].mask AS c_tmask,
+      coalesce(list_aggregate(list_transform(list_filter(w.rows, lambda x: x.tribe IS NOT NULL AND x.tribe <> r.tribe),
+               lambda x: x.mask), 'bit_or'), 0) AS c_others,
+      list_filter(w.rows, lambda x: x.id = r.booking_id)[1] AS c_erow,
+      CASE WHEN c_erow IS NULL THEN 0 ELSE (struct_extract(c_erow, 'mask') & ~r.sent) | (r.want & r.sent) END AS c_ewant,
+      coalesce(list_aggregate(list_transform(list_filter(w.rows, lambda x: x.tribe IS NOT NULL AND c_erow IS NOT NULL
+               AND x.tribe <> struct_extract(c_erow, 'tribe')), lambda x: x.mask), 'bit_or'), 0) AS c_eothers,
+      CASE r.kind
+        WHEN 'add' THEN CAST(coalesce(list_sum(list_transform(range(0, 6), lambda b: CASE WHEN ((r.want & ~c_has) >> b) & 1 = 1
+                 AND len(list_filter(c_scope, lambda y: (y.mask >> b) & 1 = 1)) >= CASE WHEN r.type = 'Dedicated' THEN 1 ELSE 3 END
+                 THEN 1 << b ELSE 0 END)), 0) AS INTEGER)
+        WHEN 'replace' THEN r.want & c_others
+        ELSE CASE WHEN c_erow IS NULL THEN 0 ELSE c_ewant & c_eothers END END AS c_clash,
+      CASE WHEN r.kind = 'edit' THEN
+        CASE WHEN coalesce(nullif(trim(coalesce(struct_extract(c_erow, 'type'), '')), ''), 'Shared') = 'Dedicated'
+             THEN greatest(coalesce(r.caps[struct_extract(c_erow, 'tribe')], 0), 6) ELSE coalesce(r.caps[struct_extract(c_erow, 'tribe')], 0) END
+        ELSE r.cap END AS c_xcap,
+      CASE
+        WHEN r.kind = 'edit' AND c_erow IS NULL THEN 'not_found'
+        WHEN r.kind = 'edit' AND c_ewant = struct_extract(c_erow, 'mask') THEN 'unchanged'
+        WHEN c_clash <> 0 THEN 'conflict'
+        WHEN r.kind = 'edit' AND bit_count(c_ewant) > c_xcap THEN 'over_cap'
+        WHEN r.kind = 'add' AND c_already + bit_count(r.want & ~c_has) > c_xcap THEN 'over_cap'
+        WHEN r.kind = 'replace' AND c_already + bit_count(r.want) > c_xcap THEN 'over_cap'
+        WHEN r.kind = 'edit' OR c_target IS NOT NULL THEN 'updated'
+        ELSE 'created' END AS c_status,
+      CASE WHEN c_status <> 'conflict' THEN NULL
+           WHEN r.kind = 'edit' THEN coalesce(nullif(trim(coalesce(struct_extract(c_erow, 'type'), '')), ''), 'Shared') = 'Dedicated'
+           ELSE coalesce(r.type = 'Dedicated', false) END AS c_dedicated,
+      CASE WHEN r.kind = 'edit' THEN struct_extract(c_erow, 'id') WHEN c_status = 'created' THEN r.base + r.seq
+           ELSE c_target END AS c_booking_id,
+      CASE WHEN c_status IN ('not_found', 'unchanged', 'conflict') THEN NULL ELSE c_xcap END AS c_out_cap,
+      CASE WHEN c_status IN ('not_found', 'unchanged') THEN NULL WHEN c_status = 'conflict' THEN c_clash ELSE 0 END AS c_conflict,
+      CASE WHEN c_status = 'created' THEN r.want
+           WHEN c_status = 'updated' THEN CASE r.kind WHEN 'add' THEN c_tmask | r.want WHEN 'replace' THEN r.want ELSE c_ewant END
+           WHEN r.kind = 'edit' THEN struct_extract(c_erow, 'mask') ELSE c_tmask END AS c_sprints,
+      CASE WHEN c_status = 'created' THEN list_append(w.rows, {{'id': c_booking_id, 'tribe': r.tribe, 'app': r.app,
+                    'role': r.role, 'type': r.type, 'mask': r.want, 'edited': false}})
+           WHEN c_status = 'updated' THEN list_transform(w.rows, lambda x: CASE WHEN x.id = c_booking_id THEN
+                    {{'id': x.id, 'tribe': x.tribe, 'app': x.app, 'role': x.role,
+                      'type': CASE WHEN r.kind = 'add' THEN r.type ELSE x.type END,
+                      'mask': CAST(c_sprints AS INTEGER),
+                      'edited': CASE WHEN r.kind = 'edit' THEN true ELSE x.edited END}} ELSE x END)
+           ELSE w.rows END AS c_new_rows
+    FROM walk w JOIN req r ON r.quarter_id = w.quarter_id AND r.resource_name = w.resource_name AND r.rn = w.step + 1
+  )
+),
+decisions AS (
+SELECT seq, quarter_id, kind, status, booking_id, cap,
+       CASE WHEN conflict IS NOT NULL
+            THEN CAST(list_filter(range(1, 7), lambda b: (conflict >> (b - 1)) & 1 = 1) AS INT[]) END AS conflict_sprints,
+       CASE WHEN sprints IS NOT NULL
+            THEN CAST(list_filter(range(1, 7), lambda b: (sprints >> (b - 1)) & 1 = 1) AS INT[]) END AS sprints,
+       dedicated
+FROM walk WHERE seq IS NOT NULL
+UNION ALL
+SELECT seq, quarter_id, kind, CASE WHEN NOT valid THEN 'invalid' ELSE 'not_found' END, NULL, NULL, NULL, NULL, NULL
+FROM routed WHERE NOT valid OR resource_name IS NULL)"""
+
+
+_DECISION_COLUMNS_SQL = "seq, quarter_id, kind, status, booking_id, cap, conflict_sprints, sprints"
+_ALL_KINDS = ("add", "replace", "edit")
+REPLAY_REQUEST_LOG_SQL = f"WITH RECURSIVE {_replay_cte(_ALL_KINDS)} SELECT {_DECISION_COLUMNS_SQL} FROM decisions"
+ADMIT_ADD_REQUESTS_SQL = f"WITH RECURSIVE {_replay_cte(('add',))} SELECT {_DECISION_COLUMNS_SQL} FROM decisions"
+ADMIT_REPLACE_REQUESTS_SQL = f"WITH RECURSIVE {_replay_cte(('replace',))} SELECT {_DECISION_COLUMNS_SQL} FROM decisions"
+ADMIT_EDIT_REQUESTS_SQL = f"WITH RECURSIVE {_replay_cte(('edit',))} SELECT {_DECISION_COLUMNS_SQL} FROM decisions"
+DECISION_SUMMARY_SQL = (f"WITH RECURSIVE {_replay_cte(_ALL_KINDS)} "
+                        "SELECT quarter_id, kind, status, dedicated, count(*) AS n FROM decisions GROUP BY ALL")
+REJECTION_HOTSPOTS_SQL = f"""WITH RECURSIVE {_replay_cte(_ALL_KINDS)},
+target AS (
+  SELECT n.seq, n.quarter_id,
+         CASE n.kind WHEN 'add' THEN (SELECT min(resource_id) FROM reservations x WHERE x.id = n.reservation_id)
+                     WHEN 'edit' THEN (SELECT min(s.id) FROM bookings b JOIN resources s ON s.name = b.resource_name
+                                       WHERE b.id = n.booking_id)
+                     ELSE n.resource_id END AS resource_id
+  FROM normalized n),
+counts AS (
+  SELECT t.quarter_id, t.resource_id, count(*) AS rejected, count(*) FILTER (WHERE d.status = 'conflict') AS conflicts,
+         count(*) FILTER (WHERE d.status = 'over_cap') AS over_caps
+  FROM decisions d JOIN target t ON t.seq = d.seq
+  WHERE d.status IN ('conflict', 'over_cap') AND t.resource_id IS NOT NULL GROUP BY ALL)
+SELECT quarter_id, CAST(rk AS INT) AS rank, resource_id, rejected, conflicts, over_caps FROM (
+  SELECT *, row_number() OVER (PARTITION BY quarter_id ORDER BY rejected DESC, resource_id) AS rk FROM counts)
+WHERE rk <= 10
+"""
