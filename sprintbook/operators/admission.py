@@ -408,7 +408,8 @@ def diff_bookings(old: DataFrame, new: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, tables registered as views under their names) for tests: the same
 # admission rules as a recursive CTE, one step per request of each (quarter, resource).
-_ROW_T = "STRUCT(id BIGINT, tribe VARCHAR, app VARCHAR, role VARCHAR, type VARCHAR, mask INTEGER, edited BOOLEAN)"
+_ROW_T = ("STRUCT(id BIGINT, tribe VARCHAR, app VARCHAR, role VARCHAR, type VARCHAR, mask INTEGER, edited BOOLEAN, "
+          "ts TIMESTAMP)")
 _MASK_SQL = " + ".join(f"CASE WHEN s{i} THEN {1 << (i - 1)} ELSE 0 END" for i in range(1, 7))
 _SENT_SQL = " + ".join(f"CASE WHEN s{i} IS NOT NULL THEN {1 << (i - 1)} ELSE 0 END" for i in range(1, 7))
 
@@ -435,7 +436,7 @@ ecap AS (SELECT quarter_id, res_name, map_from_entries(list((tribe, quota))) AS
          FROM (SELECT quarter_id, res_name, tribe, coalesce(arg_max_null(reserved_sprints, id), 0) AS quota
                FROM cand GROUP BY ALL) GROUP BY ALL),
 routed AS (
-  SELECT n.seq, n.quarter_id, n.kind, n.valid, n.booking_id, n.want, n.sent,
+  SELECT n.seq, n.quarter_id, n.kind, n.valid, n.ts, n.booking_id, n.want, n.sent,
          CASE n.kind WHEN 'add' THEN sa.name WHEN 'replace' THEN sp.name
                      WHEN 'edit' THEN coalesce(bk.resource_name, se.name) END AS resource_name,
          CASE n.kind WHEN 'add' THEN ra.tribe_name WHEN 'replace' THEN n.tribe_name END AS tribe,
@@ -463,7 +464,7 @@ req AS (SELECT r.*, row_number() OVER (PARTITION BY r.quarter_id, r.resource_nam
         WHERE r.valid AND r.resource_name IS NOT NULL),
 init AS (SELECT quarter_id, resource_name,
                 list({{'id': id, 'tribe': tribe_name, 'app': app_name, 'role': role, 'type': assignment_type,
-                       'mask': CAST({MASK} AS INTEGER), 'edited': edited}}) AS rows
+                       'mask': CAST({MASK} AS INTEGER), 'edited': edited, 'ts': updated_at}}) AS rows
          FROM bookings GROUP BY ALL),
 walk AS (
   SELECT k.quarter_id, k.resource_name, CAST(0 AS BIGINT) AS step,
@@ -519,12 +520,12 @@ walk AS (
            WHEN c_status = 'updated' THEN CASE r.kind WHEN 'add' THEN c_tmask | r.want WHEN 'replace' THEN r.want ELSE c_ewant END
            WHEN r.kind = 'edit' THEN struct_extract(c_erow, 'mask') ELSE c_tmask END AS c_sprints,
       CASE WHEN c_status = 'created' THEN list_append(w.rows, {{'id': c_booking_id, 'tribe': r.tribe, 'app': r.app,
-                    'role': r.role, 'type': r.type, 'mask': r.want, 'edited': false}})
+                    'role': r.role, 'type': r.type, 'mask': r.want, 'edited': false, 'ts': r.ts}})
            WHEN c_status = 'updated' THEN list_transform(w.rows, lambda x: CASE WHEN x.id = c_booking_id THEN
                     {{'id': x.id, 'tribe': x.tribe, 'app': x.app, 'role': x.role,
                       'type': CASE WHEN r.kind = 'add' THEN r.type ELSE x.type END,
                       'mask': CAST(c_sprints AS INTEGER),
-                      'edited': CASE WHEN r.kind = 'edit' THEN true ELSE x.edited END}} ELSE x END)
+                      'edited': CASE WHEN r.kind = 'edit' THEN true ELSE x.edited END, 'ts': r.ts}} ELSE x END)
            ELSE w.rows END AS c_new_rows
     FROM walk w JOIN req r ON r.quarter_id = w.quarter_id AND r.resource_name = w.resource_name AND r.rn = w.step + 1
   )
@@ -539,7 +540,19 @@ SELECT seq, quarter_id, kind, status, booking_id, cap,
 FROM walk WHERE seq IS NOT NULL
 UNION ALL
 SELECT seq, quarter_id, kind, CASE WHEN NOT valid THEN 'invalid' ELSE 'not_found' END, NULL, NULL, NULL, NULL, NULL
-FROM routed WHERE NOT valid OR resource_name IS NULL)"""
+FROM routed WHERE NOT valid OR resource_name IS NULL),
+last_state AS (SELECT quarter_id, resource_name, rows FROM walk
+               QUALIFY row_number() OVER (PARTITION BY quarter_id, resource_name ORDER BY step DESC) = 1),
+touched AS (SELECT DISTINCT booking_id AS id FROM decisions WHERE status IN ('created', 'updated')),
+state_rows AS (SELECT quarter_id, resource_name, unnest(rows) AS r FROM last_state),
+final_bookings AS (
+  SELECT * FROM bookings WHERE id NOT IN (SELECT id FROM touched)
+  UNION ALL
+  SELECT struct_extract(r, 'id') AS id, quarter_id, struct_extract(r, 'tribe') AS tribe_name,
+         struct_extract(r, 'app') AS app_name, resource_name, struct_extract(r, 'role') AS role,
+         struct_extract(r, 'type') AS assignment_type, struct_extract(r, 'mask') & 1 <> 0 AS s1, struct_extract(r, 'mask') & 2 <> 0 AS s2, struct_extract(r, 'mask') & 4 <> 0 AS s3, struct_extract(r, 'mask') & 8 <> 0 AS s4, struct_extract(r, 'mask') & 16 <> 0 AS s5, struct_extract(r, 'mask') & 32 <> 0 AS s6,
+         struct_extract(r, 'edited') AS edited, CAST(struct_extract(r, 'ts') AS TIMESTAMP) AS updated_at
+  FROM state_rows WHERE struct_extract(r, 'id') IN (SELECT id FROM touched))"""
 
 
 _DECISION_COLUMNS_SQL = "seq, quarter_id, kind, status, booking_id, cap, conflict_sprints, sprints"
@@ -567,3 +580,25 @@ SELECT quarter_id, CAST(rk AS INT) AS rank, resource_id, rejected, conflicts, ov
   SELECT *, row_number() OVER (PARTITION BY quarter_id ORDER BY rejected DESC, resource_id) AS rk FROM counts)
 WHERE rk <= 10
 """
+
+REPLAYED_BOOKINGS_SQL = f"WITH RECURSIVE {_replay_cte(_ALL_KINDS)} SELECT * FROM final_bookings"
+STREAM_BOOKING_VIEW_SQL = REPLAYED_BOOKINGS_SQL
+DIFF_BOOKINGS_SQL = f"""WITH RECURSIVE {_replay_cte(_ALL_KINDS)}
+SELECT coalesce(b.id, f.id) AS id,
+       CASE WHEN b.id IS NULL THEN 'inserted' WHEN f.id IS NULL THEN 'deleted' ELSE 'updated' END AS change
+FROM bookings b FULL JOIN final_bookings f ON f.id = b.id
+WHERE b.id IS NULL OR f.id IS NULL
+   OR (b.quarter_id, b.tribe_name, b.app_name, b.resource_name, b.role, b.assignment_type, b.s1, b.s2, b.s3, b.s4,
+       b.s5, b.s6, b.edited, b.updated_at) IS DISTINCT FROM
+      (f.quarter_id, f.tribe_name, f.app_name, f.resource_name, f.role, f.assignment_type, f.s1, f.s2, f.s3, f.s4,
+       f.s5, f.s6, f.edited, f.updated_at)
+"""
+_STREAMED = f"""WITH RECURSIVE {_replay_cte(_ALL_KINDS)},
+copies AS (SELECT seq, quarter_id, kind, count(*) AS c FROM booking_requests GROUP BY ALL),
+streamed AS (
+  SELECT {_DECISION_COLUMNS_SQL} FROM decisions
+  UNION ALL
+  SELECT seq, quarter_id, kind, 'late', NULL, NULL, NULL, NULL
+  FROM (SELECT seq, quarter_id, kind, unnest(range(c - 1)) AS k FROM copies WHERE c > 1))"""
+STREAM_ADMISSION_SQL = f"{_STREAMED} SELECT * FROM streamed"
+STREAM_DECISION_COUNTS_SQL = f"{_STREAMED} SELECT quarter_id, kind, status, count(*) AS n FROM streamed GROUP BY ALL"
