@@ -486,3 +486,15 @@ SELECT id,
        CAST(greatest(0, tf - bit_count(mask)) AS BIGINT) AS base_used
 FROM j
 """
+
+EXPORT_RESULTS_JSON_SQL = f"""
+WITH a AS ({AVAILABILITY_REPORT_SQL})
+SELECT CAST(to_json({{'quarter_id': quarter_id, 'resource_id': resource_id, 'resource_name': resource_name,
+                      'tribe': tribe_name, 'assign_type': assign_type, 'max_for_tribe': max_for_tribe,
+                      'cap_per_tribe': max_for_tribe, 'shared_cap': max_for_tribe,
+                      'booked_by_tribe': booked_by_tribe, 'remaining': remaining,
+                      'blocked': list_transform(range(1, 7), lambda x: CAST(list_contains(blocked, x) AS INT)),
+                      'sprints': list_transform(range(1, 7), lambda x: CAST(list_contains(blocked, x) AS INT)),
+                      'mine': list_transform(range(1, 7), lambda x: CAST(list_contains(mine, x) AS INT))}}) AS VARCHAR) AS json
+FROM a
+"""

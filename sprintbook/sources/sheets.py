@@ -149,3 +149,12 @@ def read_plan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx")
     prefix = _strip_scheme(folder.rstrip("/") + "/")
     named = files.select(F.regexp_replace("path", r"^.*?" + _regex_escape(prefix), "").alias("source_file"), "content")
     return named.mapInPandas(_parse_workbooks, SHEET_SCHEMA)
+
+
+# Reference SQL (DuckDB) for tests: reading the plan sheets back gives plan_rows' own values,
+# with blank cells as NULL.
+READ_PLAN_CSV_SQL = """
+SELECT source_file, row_no, nullif(tribe, '') AS tribe, nullif(app, '') AS app, nullif(role, '') AS role,
+       nullif(resource, '') AS resource, nullif(reserved_sprints, '') AS reserved_sprints
+FROM plan_rows
+"""
