@@ -301,7 +301,7 @@ class Replay:
 
         Without this, asking for decisions and for bookings runs the fold twice.
         """
-        self.folded.write.mode("overwrite").parquet(path)
+        self.folded.write.mode("errorifexists").parquet(path)
         return Replay(self.folded.sparkSession.read.parquet(path), self.start, self.resolved)
 
     @property

@@ -29,8 +29,8 @@ def replay_log(spark: SparkSession, log: DataFrame, reservations: DataFrame, res
                tribes: DataFrame, bookings: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Replay the whole log in one pass, writing decisions and final bookings below ``out``."""
     result = replay(log, reservations, resources, tribes, bookings).written(f"{out}/fold")
-    result.decisions.write.mode("overwrite").parquet(f"{out}/decisions")
-    result.bookings.write.mode("overwrite").parquet(f"{out}/bookings")
+    result.decisions.write.mode("errorifexists").parquet(f"{out}/decisions")
+    result.bookings.write.mode("errorifexists").parquet(f"{out}/bookings")
     return spark.read.parquet(f"{out}/decisions"), spark.read.parquet(f"{out}/bookings")
 
 
@@ -43,8 +43,8 @@ def replay_in_ranges(spark: SparkSession, log: DataFrame, reservations: DataFram
         part = log.where((F.col("seq") >= lo) & (F.col("seq") < hi))
         result = replay(part, reservations, resources, tribes, current, id_base=base,
                         routing_bookings=bookings).written(f"{out}/fold/range={i}")
-        result.decisions.write.mode("overwrite").parquet(f"{out}/decisions/range={i}")
-        result.bookings.write.mode("overwrite").parquet(f"{out}/bookings/range={i}")
+        result.decisions.write.mode("errorifexists").parquet(f"{out}/decisions/range={i}")
+        result.bookings.write.mode("errorifexists").parquet(f"{out}/bookings/range={i}")
         current = spark.read.parquet(f"{out}/bookings/range={i}")
     decisions = spark.read.parquet(f"{out}/decisions").drop("range")
     return decisions, current

@@ -96,9 +96,17 @@ def _write_files(folder: str):
 
 
 def write_workbook_files(workbooks: DataFrame, folder: str) -> DataFrame:
-    """Write each workbook as a file in ``folder`` (a path every executor can reach)."""
+    """Write each workbook as a file in ``folder``, a new folder every executor can reach.
+
+    The folder must not exist yet, so everything in it belongs to this run and a retried
+    task may rewrite its own file.
+    """
+    import os
+
     from sprintbook.session import ensure_dir, local_path
 
+    if os.path.exists(local_path(folder)):
+        raise FileExistsError(f"export folder already exists: {folder}")
     ensure_dir(folder)
     return workbooks.select("file_name", "content").mapInPandas(_write_files(local_path(folder)), "file_name string")
 

@@ -15,6 +15,7 @@ ids, so a new load starts a new query, which also bounds the state without a wat
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -163,7 +164,7 @@ def stage_lookups(spark: SparkSession, reservations: DataFrame, resources: DataF
     staged = {}
     for name, df in tables.items():
         path = f"{staging}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         staged[name] = spark.read.parquet(path)
     return staged
 
@@ -237,7 +238,9 @@ def run_admission(spark: SparkSession, requests_folder: str, requests_glob: str,
     from sprintbook.operators.admission import id_base_of
 
     base = id_base if id_base is not None else id_base_of(bookings)
-    lookups = stage_lookups(spark, reservations, resources, tribes, bookings, f"{checkpoint.rstrip('/')}-lookups")
+    run = uuid.uuid4().hex[:12]
+    lookups = stage_lookups(spark, reservations, resources, tribes, bookings,
+                            f"{checkpoint.rstrip('/')}-lookups/{run}")
     stream = decision_stream(request_stream(spark, requests_folder, requests_glob), lookups, base)
     query = (stream.writeStream.format("parquet").option("path", sink)
              .option("checkpointLocation", checkpoint).outputMode("append")

@@ -44,6 +44,7 @@ def test_load_plan_twice_gives_same_tables(spark, data_dir):
 def test_conform_bookings_reads_null_flags_as_false(spark):
     from sprintbook.operators.catalog import conform_bookings
 
+    # A legacy-shaped row made up for the test: integer flags, one NULL, the old type column.
     legacy = spark.createDataFrame(
         [(1, 9, "T1", "A", "R", "Dev", "Shared", 1, None, 0, 1, 0, 0)],
         "id bigint, quarter_id int, tribe_name string, app_name string, resource_name string, role string, "
