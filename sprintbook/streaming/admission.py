@@ -84,7 +84,14 @@ def state_function(id_base: int, shared_cap: int = DEFAULT_SHARED_CAP):
     ship_task_code()
 
     def decide(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+        seed = None
+        parts = []
+        for chunk in chunks:
+            if seed is None:
+                found = chunk["seed"].dropna()
+                seed = found.iloc[0] if len(found) else None
+            parts.append(chunk.drop(columns=["seed"]))
+        frame = pd.concat(parts, ignore_index=True).sort_values("seq", kind="stable")
         if state.exists:
             text, last_seq = state.get
             ledger = _load(text, id_base, shared_cap) if key[1] is not None else None
@@ -92,8 +99,7 @@ def state_function(id_base: int, shared_cap: int = DEFAULT_SHARED_CAP):
             last_seq = None
             ledger = None
             if key[1] is not None:
-                seed = frame["seed"].dropna()
-                ledger = _load(seed.iloc[0], id_base, shared_cap) if len(seed) else ResourceLedger(id_base, shared_cap)
+                ledger = _load(seed, id_base, shared_cap) if seed is not None else ResourceLedger(id_base, shared_cap)
         out = {name: [] for name in _DECISION_FIELDS}
         for rec in frame.to_dict("records"):
             seq = int(rec["seq"])
