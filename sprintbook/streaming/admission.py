@@ -2,9 +2,9 @@
 
 Requests are joined to the static reservations, resources and bookings (a stream-static
 join) to find their scope key ``(quarter_id, resource_name)``, then grouped by that key into
-``applyInPandasWithState``. The state of a key is its ledger (booking rows and edit caps)
-plus the last ``seq`` decided; it is seeded from the static bookings on the key's first
-request. The rules are ``ResourceLedger``'s, the same as the batch replay, so a stream of the
+``transformWithStateInPandas``. The state of a key is its ledger (booking rows and edit caps)
+plus the last ``seq`` decided; it is seeded once from the static bookings through the
+operator's initial state. The rules are ``ResourceLedger``'s, the same as the batch replay, so a stream of the
 log in ``seq`` order gives the batch decisions. A delivery whose ``seq`` is at or below the
 key's last decided ``seq`` (a repeat, or a straggler) is marked ``late`` and changes nothing.
 
@@ -22,7 +22,7 @@ from datetime import datetime
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from sprintbook.functions.sprints import flags_to_mask, mask_to_array, mask_to_flags
 from sprintbook.operators.admission import K, edit_cap_rows, request_lookups, resolve_with
@@ -31,6 +31,9 @@ from sprintbook.operators.requests import normalize_requests
 from sprintbook.tables import BOOKING_COLUMNS, SCHEMAS
 
 STATE_SCHEMA = "ledger string, last_seq long"
+# Per-key state with an initial state needs the RocksDB state store.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DECISION_STREAM = (
     "seq long, quarter_id int, kind string, status string, booking_id long, cap int, conflict_mask int, "
     "sprints_mask int, dedicated boolean, id long, tribe_name string, app_name string, resource_name string, "
@@ -77,70 +80,81 @@ def _none(v):
     return v
 
 
-def state_function(id_base: int, shared_cap: int = DEFAULT_SHARED_CAP):
-    """The per-key function for ``applyInPandasWithState``."""
-    from sprintbook.shipping import ship_task_code
-
-    ship_task_code()
-
-    def decide(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seed = None
-        parts = []
-        for chunk in chunks:
-            if seed is None:
-                found = chunk["seed"].dropna()
-                seed = found.iloc[0] if len(found) else None
-            parts.append(chunk.drop(columns=["seed"]))
-        frame = pd.concat(parts, ignore_index=True).sort_values("seq", kind="stable")
-        if state.exists:
-            text, last_seq = state.get
-            ledger = _load(text, id_base, shared_cap) if key[1] is not None else None
+def _decide_rows(key: tuple, frame: pd.DataFrame, ledger: ResourceLedger | None, last_seq,
+                 id_base: int, shared_cap: int):
+    """Decide one key's micro-batch rows in seq order; returns (decisions frame, ledger, last seq)."""
+    frame = frame.sort_values("seq", kind="stable")
+    if ledger is None and key[1] is not None:
+        ledger = ResourceLedger(id_base, shared_cap)
+    out = {name: [] for name in _DECISION_FIELDS}
+    for rec in frame.to_dict("records"):
+        seq = int(rec["seq"])
+        base = {"seq": seq, "quarter_id": key[0], "kind": rec["kind"]}
+        if last_seq is not None and seq <= last_seq:
+            row = dict(base, status="late")
+        elif not rec["valid"] or key[1] is None:
+            row = dict(base, status="invalid" if not rec["valid"] else "not_found")
         else:
-            last_seq = None
-            ledger = None
-            if key[1] is not None:
-                ledger = _load(seed, id_base, shared_cap) if seed is not None else ResourceLedger(id_base, shared_cap)
-        out = {name: [] for name in _DECISION_FIELDS}
-        for rec in frame.to_dict("records"):
-            seq = int(rec["seq"])
-            base = {"seq": seq, "quarter_id": key[0], "kind": rec["kind"]}
-            if last_seq is not None and seq <= last_seq:
-                row = dict(base, status="late")
-            elif not rec["valid"] or key[1] is None:
-                row = dict(base, status="invalid" if not rec["valid"] else "not_found")
+            ts = _none(rec["ts"])
+            ts = None if ts is None else pd.Timestamp(ts).to_pydatetime()
+            kind = rec["kind"]
+            if kind == "add":
+                d = ledger.add(seq, ts, _none(rec["tribe_name"]), _none(rec["app_name"]), _none(rec["role"]),
+                               _none(rec["type"]), int(rec["cap"]), int(rec["want"]))
+            elif kind == "replace":
+                d = ledger.replace(seq, ts, _none(rec["tribe_name"]), _none(rec["app_name"]),
+                                   _none(rec["role"]), _none(rec["type"]), int(rec["cap"]), int(rec["want"]))
             else:
-                ts = _none(rec["ts"])
-                ts = None if ts is None else pd.Timestamp(ts).to_pydatetime()
-                kind = rec["kind"]
-                if kind == "add":
-                    d = ledger.add(seq, ts, _none(rec["tribe_name"]), _none(rec["app_name"]), _none(rec["role"]),
-                                   _none(rec["type"]), int(rec["cap"]), int(rec["want"]))
-                elif kind == "replace":
-                    d = ledger.replace(seq, ts, _none(rec["tribe_name"]), _none(rec["app_name"]),
-                                       _none(rec["role"]), _none(rec["type"]), int(rec["cap"]), int(rec["want"]))
-                else:
-                    bid = _none(rec["booking_id"])
-                    d = ledger.edit(seq, ts, None if bid is None else int(bid), int(rec["sent"] or 0),
-                                    int(rec["want"] or 0))
-                row = dict(base, status=d.status, booking_id=d.booking_id, cap=d.cap, conflict_mask=d.conflict,
-                           sprints_mask=d.sprints, dedicated=d.dedicated)
-                if d.status in ACCEPTED:
-                    b = ledger.rows[d.booking_id]
-                    row.update(id=b.id, tribe_name=b.tribe, app_name=b.app, resource_name=key[1], role=b.role,
-                               assignment_type=b.type, mask=b.mask, edited=b.edited, updated_at=b.updated_at)
-            last_seq = seq if last_seq is None else max(last_seq, seq)
-            for name in _DECISION_FIELDS:
-                out[name].append(row.get(name))
-        state.update((_dump(ledger) if ledger is not None else "{}", last_seq))
-        result = pd.DataFrame(out)
-        for name in ("seq", "booking_id", "id"):
-            result[name] = result[name].astype("Int64")
-        for name in ("cap", "conflict_mask", "sprints_mask", "mask", "quarter_id"):
-            result[name] = result[name].astype("Int32")
-        result["updated_at"] = pd.to_datetime(result["updated_at"])
+                bid = _none(rec["booking_id"])
+                d = ledger.edit(seq, ts, None if bid is None else int(bid), int(rec["sent"] or 0),
+                                int(rec["want"] or 0))
+            row = dict(base, status=d.status, booking_id=d.booking_id, cap=d.cap, conflict_mask=d.conflict,
+                       sprints_mask=d.sprints, dedicated=d.dedicated)
+            if d.status in ACCEPTED:
+                b = ledger.rows[d.booking_id]
+                row.update(id=b.id, tribe_name=b.tribe, app_name=b.app, resource_name=key[1], role=b.role,
+                           assignment_type=b.type, mask=b.mask, edited=b.edited, updated_at=b.updated_at)
+        last_seq = seq if last_seq is None else max(last_seq, seq)
+        for name in _DECISION_FIELDS:
+            out[name].append(row.get(name))
+    result = pd.DataFrame(out)
+    for name in ("seq", "booking_id", "id"):
+        result[name] = result[name].astype("Int64")
+    for name in ("cap", "conflict_mask", "sprints_mask", "mask", "quarter_id"):
+        result[name] = result[name].astype("Int32")
+    result["updated_at"] = pd.to_datetime(result["updated_at"])
+    return result, ledger, last_seq
+
+
+class LedgerProcessor(StatefulProcessor):
+    """Per (quarter, resource): the ledger and the last decided seq, seeded once from bookings."""
+
+    def __init__(self, id_base: int, shared_cap: int = DEFAULT_SHARED_CAP):
+        self.id_base = id_base
+        self.shared_cap = shared_cap
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("ledger", STATE_SCHEMA)
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        seeds = initialState["seed"].dropna()
+        if len(seeds):
+            self.state.update((_dump(_load(seeds.iloc[0], self.id_base, self.shared_cap)), None))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(rows), ignore_index=True)
+        ledger, last_seq = None, None
+        if self.state.exists():
+            text, last_seq = self.state.get()
+            last_seq = None if last_seq is None or pd.isna(last_seq) else int(last_seq)
+            if key[1] is not None and text and text != "{}":
+                ledger = _load(text, self.id_base, self.shared_cap)
+        result, ledger, last_seq = _decide_rows(key, frame, ledger, last_seq, self.id_base, self.shared_cap)
+        self.state.update((_dump(ledger) if ledger is not None else "{}", last_seq))
         yield result
 
-    return decide
+    def close(self) -> None:
+        pass
 
 
 def seed_ledgers(bookings: DataFrame, reservations: DataFrame, resources: DataFrame,
@@ -177,9 +191,15 @@ def stage_lookups(spark: SparkSession, reservations: DataFrame, resources: DataF
 
 def decision_stream(requests_stream: DataFrame, lookups: dict[str, DataFrame], id_base: int,
                     shared_cap: int = DEFAULT_SHARED_CAP) -> DataFrame:
-    """Streaming decisions, one per delivered request row, including repeats (as ``late``)."""
+    """Streaming decisions, one per delivered request row, including repeats (as ``late``).
+
+    Each key's ledger is seeded once from the staged seed table through the initial state
+    of ``transformWithStateInPandas``; requests carry no seed themselves.
+    """
     from sprintbook.operators.admission import SPRINTS
+    from sprintbook.shipping import ship_task_code
 
+    ship_task_code()
     norm = normalize_requests(requests_stream)
     sent = F.lit(0)
     values = F.lit(0)
@@ -187,10 +207,10 @@ def decision_stream(requests_stream: DataFrame, lookups: dict[str, DataFrame], i
         sent = sent + F.when(F.col(f"s{i}").isNotNull(), F.lit(1 << (i - 1))).otherwise(0)
         values = values + F.when(F.col(f"s{i}"), F.lit(1 << (i - 1))).otherwise(0)
     req = norm.withColumn("sent", sent.cast("int")).withColumn("want", values.cast("int"))
-    keyed = resolve_with(req, lookups).join(lookups["seeds"], K, "left")
-    return keyed.groupBy(*K).applyInPandasWithState(
-        state_function(id_base, shared_cap), DECISION_STREAM, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+    keyed = resolve_with(req, lookups)
+    return keyed.groupBy(*K).transformWithStateInPandas(
+        statefulProcessor=LedgerProcessor(id_base, shared_cap), outputStructType=DECISION_STREAM,
+        outputMode="Append", timeMode="None", initialState=lookups["seeds"].groupBy(*K))
 
 
 def load_checkpoint(base: str, quarters: DataFrame, bookings: DataFrame) -> str:
@@ -244,6 +264,8 @@ def run_admission(spark: SparkSession, requests_folder: str, requests_glob: str,
     from sprintbook.operators.admission import id_base_of
 
     base = id_base if id_base is not None else id_base_of(bookings)
+    if spark.conf.get(STATE_STORE_CONF, "") != ROCKSDB_PROVIDER:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     run = uuid.uuid4().hex[:12]
     lookups = stage_lookups(spark, reservations, resources, tribes, bookings,
                             f"{checkpoint.rstrip('/')}-lookups/{run}")
