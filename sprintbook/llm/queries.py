@@ -7,14 +7,18 @@ two runs can be compared without storing the collection again.
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintbook.llm import bpe, decontamination
+from sprintbook.llm import bpe, decontamination, jaccard
+from sprintbook.llm import toxicity as tox
 from sprintbook.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Score from which a text counts as toxic.
+TOXIC = 0.3
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
@@ -32,3 +36,22 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return hits.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def _taught(column: str) -> Column:
+    """Whether a document's label may be learned from; the others are held out for testing."""
+    return F.crc32(F.col(column).cast("string")) % 4 != 2
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the labels is never learned from."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    model = tox.learn(docs, labels.where(_taught("doc_id")))
+    return tox.toxicity_scores(docs, model).select(
+        "doc_id", F.coalesce(~_taught("doc_id"), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word runs."""
+    return jaccard.near_duplicates(read_table(spark, root, "documents"), width=4, least=Fraction(85, 100))
