@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintbook.llm import bpe, decontamination, jaccard, toxicity
+from sprintbook.llm import bpe, decontamination, jaccard, lines, toxicity
 from sprintbook.llm.cluster import staged
 from sprintbook.llm.queries import RANK_FILE, TOXIC
 from sprintbook.tables import read_table
@@ -24,6 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return toxicity.without_toxic(docs, model, TOXIC)
 
 
+def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Cut lines that repeat an earlier line up to two edits; every document stays."""
+    cut = lines.without_repeated_lines(docs)
+    return cut.withColumn("n_chars", F.char_length("text").cast("bigint")) if "n_chars" in docs.columns else cut
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word runs."""
     return jaccard.first_of_each_group(docs)
@@ -41,6 +47,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
+    ("repeated_lines", cut_repeated_lines),
     ("near_duplicates", drop_near_duplicates),
     ("benchmark", drop_benchmark_passages),
     ("tokens", tokenize),

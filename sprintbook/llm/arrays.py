@@ -7,7 +7,7 @@ object is made per word. Hashes have 64 bits and are the same in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -89,6 +89,15 @@ def _powers(base: int, n: int, known: dict = {}) -> np.ndarray:
     return known[base][:n]
 
 
+def range_hasher(data: np.ndarray, codes: np.ndarray = CODES) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes any ranges of these bytes, given their starts and ends."""
+    part = codes[data]
+    part *= _powers(_BASE, len(part))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part)])
+    back = _powers(_INVERSE, len(part) + 1)
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * back[starts])
+
+
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = CODES) -> np.ndarray:
     """Hash of the bytes of each range; ranges are sorted and do not overlap."""
     out = np.empty(len(starts), np.uint64)
@@ -96,12 +105,9 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
     while i < len(starts):
         low = starts[i]
         j = max(i + 1, int(np.searchsorted(ends, low + _BLOCK, "right")))
-        part = codes[data[low:ends[j - 1]]]
-        part *= _powers(_BASE, len(part))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(part)])
-        out[i:j] = (sums[ends[i:j] - low] - sums[starts[i:j] - low]) * _powers(_INVERSE, len(part))[starts[i:j] - low]
+        out[i:j] = range_hasher(data[low:ends[j - 1]], codes)(starts[i:j] - low, ends[i:j] - low)
         i = j
-    return mix(out)
+    return out
 
 
 def words(data: np.ndarray, bounds: np.ndarray, between: np.ndarray, codes: np.ndarray = CODES) -> Words:

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintbook.llm import bpe, decontamination, jaccard
+from sprintbook.llm import bpe, decontamination, jaccard, lines
 from sprintbook.llm import toxicity as tox
 from sprintbook.tables import read_table
 
@@ -55,3 +55,9 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word runs."""
     return jaccard.near_duplicates(read_table(spark, root, "documents"), width=4, least=Fraction(85, 100))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Which lines of each document repeat an earlier line of the collection, up to two edits."""
+    return lines.repeated_lines(read_table(spark, root, "documents")).select(
+        "doc_id", "n_lines", F.size("repeated").cast("bigint").alias("n_repeated"), "repeated")
