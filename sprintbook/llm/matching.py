@@ -119,3 +119,16 @@ class Forest:
             if (above == self.up).all():
                 return above
             self.up = above
+
+
+def lists_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The values of each distinct row, as an array of rows and one of lists."""
+    order = np.argsort(rows, kind="stable")
+    rows, values = rows[order], values[order]
+    at = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]])) if len(rows) else np.zeros(0, np.int64)
+    return pa.array(rows[at], pa.int64()), pa.ListArray.from_arrays(pa.array(np.append(at, len(rows)), pa.int32()), pa.array(values, pa.int32()))
+
+
+def joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    """All numbers that the rows hold packed in a binary column."""
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)

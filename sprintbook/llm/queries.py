@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintbook.llm import bpe, decontamination, jaccard, lines
+from sprintbook.llm import bpe, decontamination, jaccard, lines, passages
 from sprintbook.llm import toxicity as tox
 from sprintbook.tables import read_table
 
@@ -61,3 +61,9 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Which lines of each document repeat an earlier line of the collection, up to two edits."""
     return lines.repeated_lines(read_table(spark, root, "documents")).select(
         "doc_id", "n_lines", F.size("repeated").cast("bigint").alias("n_repeated"), "repeated")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that stand earlier."""
+    return passages.without_repeated_passages(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
