@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintbook.llm import bpe, decontamination, jaccard, lines, passages
+from sprintbook.llm import bpe, decontamination, jaccard, lines, passages, suffixes
 from sprintbook.llm import toxicity as tox
 from sprintbook.tables import read_table
 
@@ -67,3 +67,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages of 20 words that stand earlier."""
     return passages.without_repeated_passages(read_table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur more than once."""
+    return suffixes.without_repeated_strings(read_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
