@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintbook.llm import bpe, decontamination, jaccard, lines, passages, suffixes
+from sprintbook.llm import bpe, decontamination, jaccard, lines, passages, suffixes, topk, warc
 from sprintbook.llm import toxicity as tox
 from sprintbook.tables import read_table
 
@@ -73,3 +73,13 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that occur more than once."""
     return suffixes.without_repeated_strings(read_table(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to WARC archives and list the records that are read back."""
+    return warc.archived(read_table(spark, root, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    return topk.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, 5)
