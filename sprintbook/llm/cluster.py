@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,11 @@ from pyspark.sql import functions as F
 from sprintbook.session import new_work_dir
 
 
+#: Up to this many links are joined in one task, which takes a few dozen MB; more are first
+#: contracted by all tasks together.
+ONE_TASK_LINKS = 1_000_000
+
+
 def ship() -> None:
     """Send this subpackage's functions along with the tasks that call them."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -32,6 +40,22 @@ def buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point every linked value at the smallest one it is connected to."""
+    links = [np.stack([b.column(0).to_numpy(), b.column(1).to_numpy()], 1) for b in batches if b.num_rows]
+    if links:
+        names, ends = np.unique(np.concatenate(links), return_inverse=True)
+        a, b = ends.reshape(-1, 2).T
+        low = np.arange(len(names))
+        while (low[a] != low[b]).any():
+            top, least = np.maximum(low[a], low[b]), np.minimum(low[a], low[b])
+            np.minimum.at(low, top, least)
+            while (low[low] != low).any():
+                low = low[low]
+        other = low != np.arange(len(names))
+        yield pa.record_batch([pa.array(names[other]), pa.array(names[low[other]])], names=["a", "b"])
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """The smallest member reachable from each linked value.
 
@@ -40,6 +64,8 @@ def linked_groups(links: DataFrame) -> DataFrame:
     neighbours, so the number of rounds grows with the logarithm of the longest chain.
     Rounds are written to the shared folder; nothing is gathered on the driver.
     """
+    ship()
+
     def both(df: DataFrame) -> DataFrame:
         ends = F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")),
                        F.struct(F.col("b").alias("u"), F.col("a").alias("v")))
@@ -61,6 +87,9 @@ def linked_groups(links: DataFrame) -> DataFrame:
     before = None
     while True:
         state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if 0 < state[0] <= ONE_TASK_LINKS:
+            current = current.repartition(1).mapInArrow(_joined, "a bigint, b bigint")
+            break
         if state == before or not state[0]:
             break
         before = state
