@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sprintbook.llm.arrays import mix
+
 #: Rows of a candidate group that one task compares with as many others.
 BLOCK_ROWS = 4096
 KEYED = "part int, keys binary, ids binary, links binary"
@@ -121,14 +123,33 @@ class Forest:
             self.up = above
 
 
-def lists_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """The values of each distinct row, as an array of rows and one of lists."""
-    order = np.argsort(rows, kind="stable")
-    rows, values = rows[order], values[order]
-    at = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]])) if len(rows) else np.zeros(0, np.int64)
-    return pa.array(rows[at], pa.int64()), pa.ListArray.from_arrays(pa.array(np.append(at, len(rows)), pa.int32()), pa.array(values, pa.int32()))
-
-
 def joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
     """All numbers that the rows hold packed in a binary column."""
     return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+
+
+def sent_home(rows: np.ndarray, parts: int, **values: np.ndarray) -> pa.Table:
+    """Findings about rows, packed by the part of the rows that each belongs to."""
+    home = (mix(rows.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((rows, home))
+    at = np.searchsorted(home[order], np.arange(parts + 1))
+    full = np.flatnonzero(np.diff(at)).tolist()
+    columns = {"home": pa.array(full, pa.int32())}
+    for name, column in {"rows": rows, **{k: v.astype(np.int32) for k, v in values.items()}}.items():
+        column = column[order]
+        columns[name] = pa.array([column[at[k]:at[k + 1]].tobytes() for k in full], pa.binary())
+    return pa.table(columns)
+
+
+def at_home(found: DataFrame) -> DataFrame:
+    """One row per row that something was found about: (row, and each finding as array<int>)."""
+    names = [x for x in found.columns if x not in ("home", "rows")]
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = joined(table, "rows", np.int64)
+        order = np.argsort(rows, kind="stable")
+        first = np.flatnonzero(np.concatenate([[True], np.diff(rows[order]) != 0])) if len(rows) else np.zeros(0, np.int64)
+        at = pa.array(np.append(first, len(rows)), pa.int32())
+        return pa.table({"row": rows[order][first], **{n: pa.ListArray.from_arrays(at, pa.array(joined(table, n, np.int32)[order])) for n in names}})
+
+    return found.groupBy("home").applyInArrow(run, ", ".join(["row bigint", *(f"{n} array<int>" for n in names)]))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sprintbook.llm.arrays import WHITE_SPACE, Words, covered, slices, window_hashes, window_rows, words
 from sprintbook.llm.cluster import buckets, ship
-from sprintbook.llm.matching import joined, lists_by_row
+from sprintbook.llm.matching import at_home, joined, sent_home
 
 _NONE = np.iinfo(np.int64).min
 
@@ -90,7 +90,7 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
         order = np.argsort(blocks)
         twice = np.empty(len(blocks), bool)
         twice[order] = np.searchsorted(seen, blocks[order], "right") - np.searchsorted(seen, blocks[order]) > 1
-        return pa.Table.from_arrays(lists_by_row(joined(table, "rows", np.int64)[twice], joined(table, "numbers", np.int32)[twice]), names=["row", "blocks"])
+        return sent_home(joined(table, "rows", np.int64)[twice], parts, blocks=joined(table, "numbers", np.int32)[twice])
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,8 +113,7 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
         hashes, keys, rows, places = (joined(table, n, t) for n, t in (("hashes", np.uint64), ("keys", np.int64), ("rows", np.int64), ("places", np.int32)))
         order, later = _later(hashes, keys, rows, places)
         known = joined(table, "later", np.int64).reshape(-1, 2)
-        return pa.Table.from_arrays(lists_by_row(np.concatenate([rows[order][later], known[:, 0]]),
-                                                 np.concatenate([places[order][later], known[:, 1].astype(np.int32)])), names=["row", "places"])
+        return sent_home(np.concatenate([rows[order][later], known[:, 0]]), parts, places=np.concatenate([places[order][later], known[:, 1]]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,13 +126,11 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
                 yield pa.record_batch([batch.column(0).slice(start, end - start), pa.array(np.diff(found.first), pa.int64()),
                                        pa.array(np.diff(count[found.first]), pa.int64()), _kept(data, found, gone)], names=[key, "n_words", "n_removed", "kept"])
 
-    blocks = (docs.select("row", "text").mapInArrow(probes, "part int, seen binary, blocks binary, rows binary, numbers binary")
-              .groupBy("part").applyInArrow(repeated_blocks, "row bigint, blocks array<int>")
-              .groupBy("row").agg(F.flatten(F.collect_list("blocks")).alias("blocks")))
-    places = (docs.join(blocks, "row").select("row", "key", "text", "blocks")
-              .mapInArrow(passages, "part int, hashes binary, keys binary, rows binary, places binary, later binary")
-              .groupBy("part").applyInArrow(later_passages, "row bigint, places array<int>")
-              .groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places")))
+    blocks = at_home(docs.select("row", "text").mapInArrow(probes, "part int, seen binary, blocks binary, rows binary, numbers binary")
+                     .groupBy("part").applyInArrow(repeated_blocks, "home int, rows binary, blocks binary"))
+    places = at_home(docs.join(blocks, "row").select("row", "key", "text", "blocks")
+                     .mapInArrow(passages, "part int, hashes binary, keys binary, rows binary, places binary, later binary")
+                     .groupBy("part").applyInArrow(later_passages, "home int, rows binary, places binary"))
     return docs.join(places, "row", "left").select("key", "text", "places").mapInArrow(
         cut, f"`{key}` {kind}, n_words bigint, n_removed bigint, kept string")
 

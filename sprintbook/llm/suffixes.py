@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from sprintbook.llm.arrays import CODES, covered, mix, range_hasher, slices, window_hashes
 from sprintbook.llm.cluster import buckets, ship
-from sprintbook.llm.matching import joined, lists_by_row
+from sprintbook.llm.matching import at_home, joined, sent_home
 from sprintbook.llm.passages import _batch, _packed, _part
 
 #: Bytes of a suffix that its place in the order depends on.
-LEADING = 64
+LEADING = 128
 _BLOCK = 1 << 19
 
 
@@ -129,8 +129,7 @@ def without_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "
         one = one[np.isin(lead[one], lead[partly])]  # stands for all runs equal to it
         which = np.concatenate([np.flatnonzero(same), partly, one])
         sign = np.concatenate([count[same], -count[partly], -count[one]])
-        rows, firsts = lists_by_row(rows[which], first[which])
-        return pa.Table.from_arrays([rows, firsts, lists_by_row(joined(table, "rows", np.int64)[which], sign)[1]], names=["row", "firsts", "counts"])
+        return sent_home(rows[which], parts, firsts=first[which], counts=sign)
 
     def each_run(part: pa.RecordBatch, at: int, partly: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         owner = np.repeat(np.arange(part.num_rows), part.column(at).value_lengths().fill_null(0).to_numpy())
@@ -156,7 +155,7 @@ def without_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "
         for hashes in table.column("hashes").to_pylist():
             seen.add(np.frombuffer(hashes, np.uint64))
         again = seen.repeated(joined(table, "hashes", np.uint64))
-        return pa.Table.from_arrays(lists_by_row(joined(table, "rows", np.int64)[again], joined(table, "firsts", np.int32)[again]), names=["row", "singles"])
+        return sent_home(joined(table, "rows", np.int64)[again], parts, singles=joined(table, "firsts", np.int32)[again])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,16 +177,10 @@ def without_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "
                     pa.array([kept[a:b] for a, b in zip(left.tolist(), left[1:].tolist())], pa.binary())],
                     names=[key, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    def flat(name: str):
-        return F.flatten(F.collect_list(name)).alias(name)
-
-    found = (docs.select("row", "text").mapInArrow(suffixes, "part int, leads binary, wholes binary, rows binary, firsts binary, counts binary")
-             .groupBy("part").applyInArrow(matched, "row bigint, firsts array<int>, counts array<int>")
-             .groupBy("row").agg(F.collect_list(F.struct("firsts", "counts")).alias("runs"))
-             .select("row", F.flatten("runs.firsts").alias("firsts"), F.flatten("runs.counts").alias("counts")))
-    partly = (docs.join(found, "row").where(F.exists("counts", lambda n: n < 0)).select("row", "text", "firsts", "counts")
-              .mapInArrow(windows, "part int, hashes binary, rows binary, firsts binary")
-              .groupBy("part").applyInArrow(repeated_windows, "row bigint, singles array<int>")
-              .groupBy("row").agg(flat("singles")))
+    found = at_home(docs.select("row", "text").mapInArrow(suffixes, "part int, leads binary, wholes binary, rows binary, firsts binary, counts binary")
+                    .groupBy("part").applyInArrow(matched, "home int, rows binary, firsts binary, counts binary"))
+    partly = at_home(docs.join(found, "row").where(F.exists("counts", lambda n: n < 0)).select("row", "text", "firsts", "counts")
+                     .mapInArrow(windows, "part int, hashes binary, rows binary, firsts binary")
+                     .groupBy("part").applyInArrow(repeated_windows, "home int, rows binary, singles binary"))
     return docs.join(found, "row", "left").join(partly, "row", "left").select("key", "text", "firsts", "counts", "singles").mapInArrow(
         cut, f"`{key}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
