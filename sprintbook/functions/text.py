@@ -43,24 +43,9 @@ def expand_ops(s: Column) -> Column:
 def like_term(term: str) -> str:
     """Pattern for a case-insensitive substring test where ``%`` and ``_`` stay wildcards.
 
-    A backslash before an ordinary character would make Spark's LIKE fail, so it is dropped;
-    an escaped ``%``, ``_`` or backslash keeps its meaning.
+    Every other character, a backslash too, stands for itself.
     """
-    out = []
-    i = 0
-    while i < len(term):
-        ch = term[i]
-        if ch == "\\":
-            nxt = term[i + 1] if i + 1 < len(term) else ""
-            if nxt in ("%", "_", "\\"):
-                out.append("\\" + nxt)
-                i += 2
-                continue
-            i += 1
-            continue
-        out.append(ch)
-        i += 1
-    return "%" + "".join(out) + "%"
+    return "%" + term.replace("\\", "\\\\") + "%"
 
 
 def matches(value: Column, term: str) -> Column:

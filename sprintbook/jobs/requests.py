@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sprintbook.jobs._schema import conform
 from sprintbook.operators import admission as adm
 from sprintbook.operators import requests as rq
+from sprintbook.session import new_work_dir
 from sprintbook.tables import Tables
 
 REQUEST_ROW = "seq bigint, ts timestamp_ntz, quarter_id int, kind string, target_id bigint, body string"
@@ -43,8 +44,10 @@ def normalize_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, root: str, kinds=("add", "replace", "edit")) -> adm.Replay:
+    """Replay the log once; decisions and bookings are both read from the written outcome."""
     t = Tables(spark, root)
-    return adm.replay(t.booking_requests, t.reservations, t.resources, t.tribes, t.bookings, kinds=kinds)
+    replay = adm.replay(t.booking_requests, t.reservations, t.resources, t.tribes, t.bookings, kinds=kinds)
+    return replay.written(new_work_dir(spark, "replay"))
 
 
 def admit_add_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -81,9 +84,7 @@ def decision_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def diff_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Rows inserted, updated or deleted by the request log."""
-    t = Tables(spark, root)
-    r = adm.replay(t.booking_requests, t.reservations, t.resources, t.tribes, t.bookings)
-    return conform(adm.diff_bookings(t.bookings, r.bookings), DIFF_BOOKINGS)
+    return conform(adm.diff_bookings(Tables(spark, root).bookings, _replay(spark, root).bookings), DIFF_BOOKINGS)
 
 
 def merge_bookings(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +138,7 @@ def rejection_hotspots(spark: SparkSession, root: str, top: int = 10) -> DataFra
     from pyspark.sql import Window
 
     t = Tables(spark, root)
-    d = adm.replay(t.booking_requests, t.reservations, t.resources, t.tribes, t.bookings).decisions
+    d = _replay(spark, root).decisions
     rejected = d.where(F.col("status").isin("conflict", "over_cap")).select("seq", "status")
     per = rejected.join(_request_resources(t).select("seq", "quarter_id", "resource_id"), "seq")
     counts = per.groupBy("quarter_id", "resource_id").agg(

@@ -122,13 +122,22 @@ def resolve_with(req: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     ``resource_name`` means the target cannot exist.
     """
     kind = F.col("kind")
+
+    def key(of: str, column: str):
+        """The id to look up; requests of other kinds get one of their own that matches nothing.
+
+        NULL keys would all meet in one task once the lookups are too large to broadcast.
+        """
+        return F.coalesce(F.when(kind == of, F.col(column)), -1 - F.col("seq"))
+
+    keyed = req.withColumns({"_add": key("add", "reservation_id"), "_replace": key("replace", "resource_id"),
+                             "_start": key("edit", "booking_id"), "_edit": key("edit", "resource_id")})
     j = (
-        req.join(lookups["adds"], ["reservation_id", "quarter_id"], "left")
-        .join(lookups["replaces"], (kind == "replace") & (F.col("quarter_id") == F.col("p_q"))
-              & (F.col("resource_id") == F.col("p_rid")) & (F.col("tribe_name") == F.col("p_tribe")), "left")
-        .join(lookups["starts"], (kind == "edit") & (F.col("booking_id") == F.col("e_id"))
-              & (F.col("quarter_id") == F.col("e_q")), "left")
-        .join(lookups["resource_names"], (kind == "edit") & (F.col("resource_id") == F.col("b_rid")), "left")
+        keyed.join(lookups["adds"].withColumnsRenamed({"reservation_id": "_add"}), ["_add", "quarter_id"], "left")
+        .join(lookups["replaces"], (F.col("_replace") == F.col("p_rid")) & (F.col("quarter_id") == F.col("p_q"))
+              & (F.col("tribe_name") == F.col("p_tribe")), "left")
+        .join(lookups["starts"], (F.col("_start") == F.col("e_id")) & (F.col("quarter_id") == F.col("e_q")), "left")
+        .join(lookups["resource_names"], F.col("_edit") == F.col("b_rid"), "left")
     )
 
     def pick(add, rep):

@@ -34,8 +34,12 @@ def dense_positions(df: DataFrame, order: list[Column], groups: list[str] | None
     offsets = sizes.withColumn(
         "_offset", F.coalesce(F.sum("_size").over(offset_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).drop("_size")
+    offsets = offsets.withColumnsRenamed({g: f"_group_{g}" for g in groups}).withColumnRenamed("_part", "_offset_part")
+    same = F.col("_part") == F.col("_offset_part")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_group_{g}"))
     return (
-        ranked.join(F.broadcast(offsets), ["_part", *groups])
+        ranked.join(F.broadcast(offsets), same)
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_part", "_local", "_offset")
+        .drop("_part", "_local", "_offset", "_offset_part", *[f"_group_{g}" for g in groups])
     )

@@ -186,9 +186,9 @@ def late_request_report(log: DataFrame, reservations: DataFrame, buckets: int |
     maximum of all earlier ranges. Range numbers are computed from ``seq`` itself, so every
     branch of the plan agrees on them, and only one row per range crosses the second step.
     """
-    requests = dedupe_request_log(log).select("seq", "ts", "quarter_id")
+    requests = log.select("seq", "ts", "quarter_id").distinct()
     n = buckets or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = requests.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    bounds = log.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
     width = max(1, -(-(hi - lo + 1) // n))
     ranged = requests.withColumn("_part", F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("long"))
@@ -208,7 +208,7 @@ def late_request_report(log: DataFrame, reservations: DataFrame, buckets: int |
 
 def approx_request_reach(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per quarter and kind: exact request count and an estimate of distinct targets."""
-    requests = dedupe_request_log(log)
+    requests = log.select("seq", "quarter_id", "kind", "target_id").distinct()
     return requests.groupBy("quarter_id", "kind").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.approx_count_distinct("target_id", rsd).cast("double").alias("distinct_targets"),

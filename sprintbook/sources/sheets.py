@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sprintbook.functions.text import strip_ws
 from sprintbook.sources.xlsx import read_first_sheet
 
 PLAN_COLUMNS = ["tribe", "app", "role", "resource", "reserved_sprints"]
@@ -31,7 +32,7 @@ SHEET_SCHEMA = ("source_file string, row_no bigint, tribe string, app string, ro
 
 def header_column(header: Column) -> Column:
     """The plan column a header maps to, or NULL."""
-    key = F.lower(F.trim(header))
+    key = F.lower(strip_ws(header))
     out = F.lit(None).cast("string")
     for text, column in reversed(list(HEADER_NAMES.items())):
         out = F.when(key == text, F.lit(column)).otherwise(out)
@@ -55,7 +56,7 @@ def conform_plan_headers(headers: DataFrame) -> DataFrame:
                         mapped_cols.alias("mapped"))
 
 
-def read_plan_csv(spark: SparkSession, folder: str, max_columns: int = 32) -> DataFrame:
+def read_plan_csv(spark: SparkSession, folder: str) -> DataFrame:
     """All-text plan rows from every CSV file below ``folder``, tagged with file and row number.
 
     Files are parsed by Spark's CSV reader without a header, so each file may order its
@@ -63,6 +64,10 @@ def read_plan_csv(spark: SparkSession, folder: str, max_columns: int = 32) -> Da
     columns. Records keep their text byte for byte; an empty unquoted cell is NULL. A file
     missing a required column stops the job before any row is read.
     """
+    # Wide enough for every line, and for headers with line breaks inside quoted cells.
+    text = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=False)
+    commas = text.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(","))))).first()[0] or 0
+    max_columns = max(4 * commas + 1, len(REQUIRED))
     raw = (spark.read.option("header", False).option("multiLine", True).option("recursiveFileLookup", True)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("escape", '"').option("mode", "PERMISSIVE")
@@ -73,7 +78,7 @@ def read_plan_csv(spark: SparkSession, folder: str, max_columns: int = 32) -> Da
     w = Window.partitionBy("_path").orderBy("_block", "_mono")
     numbered = tagged.withColumn("row_no", F.row_number().over(w).cast("long"))
     prefix = folder.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("_path"), r"^.*?" + _regex_escape(_strip_scheme(prefix)), "")
+    rel = F.regexp_replace(_decoded(F.col("_path")), r"^.*?" + _regex_escape(_strip_scheme(prefix)), "")
     numbered = numbered.withColumn("source_file", rel)
 
     headers = numbered.where(F.col("row_no") == 1).select(
@@ -85,12 +90,17 @@ def read_plan_csv(spark: SparkSession, folder: str, max_columns: int = 32) -> Da
         raise ValueError(f"plan sheets miss required columns: {details}")
     positions = headers.withColumn("column", header_column(F.col("header"))).where(F.col("column").isin(*PLAN_COLUMNS)) \
         .groupBy("source_file").pivot("column", PLAN_COLUMNS).agg(F.min("position"))
-    rows = numbered.where(F.col("row_no") > 1).join(F.broadcast(positions), "source_file")
+    rows = numbered.where(F.col("row_no") > 1).join(positions, "source_file")
     return rows.select(
         "source_file", "row_no",
         *[F.element_at(F.col("cells"), F.col(c) + 1).alias(c) for c in PLAN_COLUMNS])
 
 
+def _decoded(path: Column) -> Column:
+    """A file path as written; Spark gives it percent-encoded."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def _strip_scheme(path: str) -> str:
     for scheme in ("file://", "file:"):
         if path.startswith(scheme):

@@ -16,8 +16,9 @@ from xml.sax.saxutils import escape
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
-# Characters XML 1.0 cannot carry.
-_BAD_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+# Characters that XML cannot carry, or that a parser changes, and text that looks like their escape.
+_HELD = re.compile("[\\x00-\\x08\\x0b-\\x1f\\ufffe\\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
 def column_letter(index: int) -> str:
@@ -48,7 +49,7 @@ def _cell(ref: str, value) -> str:
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
     if isinstance(value, (int, float)):
         return f'<c r="{ref}"><v>{value}</v></c>'
-    text = escape(_BAD_XML.sub("", str(value)))
+    text = escape(_HELD.sub(lambda m: f"_x{ord(m[0]):04X}_", str(value)))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
@@ -90,6 +91,11 @@ def write_workbook(sheet_name: str, header: list[str], rows: list[list]) -> byte
     return buf.getvalue()
 
 
+def _plain(text: str | None) -> str | None:
+    """Cell text with ``_x001F_`` and the like turned back into characters."""
+    return text and _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text)
+
+
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
     wb = ET.fromstring(z.read("xl/workbook.xml"))
     first = wb.find("m:sheets/m:sheet", NS)
@@ -109,11 +115,13 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
         root = ET.fromstring(z.read("xl/sharedStrings.xml"))
     except KeyError:
         return []
-    return ["".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")) for si in root.findall("m:si", NS)]
+    return [_plain("".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t"))) for si in root.findall("m:si", NS)]
 
 
 def _number_text(raw: str) -> str:
     """A stored number as text: integral values without a fraction."""
+    if re.fullmatch(r"-?[0-9]+", raw):
+        return raw
     try:
         value = float(raw)
     except ValueError:
@@ -136,7 +144,7 @@ def read_first_sheet(content: bytes) -> list[list[str | None]]:
             t = c.get("t")
             v = c.find("m:v", NS)
             if t == "inlineStr":
-                text = "".join(x.text or "" for x in c.iter(f"{{{NS['m']}}}t"))
+                text = _plain("".join(x.text or "" for x in c.iter(f"{{{NS['m']}}}t")))
             elif t == "s":
                 text = shared[int(v.text)] if v is not None else None
             elif t == "b":

@@ -247,10 +247,27 @@ def request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet
     """The request log read as a stream of Parquet files in ``folder`` with its fixed schema.
 
     New files are picked up in arrival order, ``max_files_per_trigger`` per micro-batch.
+    A ``file_glob`` without wildcards names one table, stored as a file or as a folder of files.
     """
-    return (spark.readStream.schema(SCHEMAS["booking_requests"])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", file_glob).parquet(folder))
+    reader = spark.readStream.schema(SCHEMAS["booking_requests"]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if "*" in file_glob:
+        return reader.option("pathGlobFilter", file_glob).parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}*")
+
+
+def deliver_in_order(log: DataFrame, inbox: str, rows_per_file: int = 1_000_000) -> None:
+    """Write a stored log to ``inbox`` as files of consecutive ``seq``, one after the other.
+
+    A stream takes files by age, so it then sees requests in order however the log was stored.
+    """
+    size = log.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("low"), F.max("seq").alias("high")).first()
+    files = max(1, -(-size["n"] // rows_per_file))
+    low = size["low"] or 0
+    width = -(-((size["high"] or 0) - low + 1) // files)
+    for k in range(files):
+        first = low + k * width
+        part = log.where((F.col("seq") >= first) & (F.col("seq") < first + width))
+        part.repartition(1).sortWithinPartitions("seq").write.mode("append").parquet(inbox)
 
 
 def run_admission(spark: SparkSession, requests_folder: str, requests_glob: str, reservations: DataFrame,
