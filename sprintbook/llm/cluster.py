@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintbook.session import new_work_dir
@@ -19,6 +19,10 @@ from sprintbook.session import new_work_dir
 ONE_TASK_LINKS = 1_000_000
 
 
+#: Lookup tables up to this size, in values, are sent to every executor; larger ones are shuffled.
+BROADCAST_VALUES = 1_000_000
+
+
 def ship() -> None:
     """Send this subpackage's functions along with the tasks that call them."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -35,6 +39,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def lookup(df: DataFrame, name: str, values: Column | int = 1) -> DataFrame:
+    """A staged table to join large rows with, broadcast if its size, now known, allows it.
+
+    ``values`` says how many values a row holds. Joining a small table this way spares the
+    shuffle of all texts.
+    """
+    table = staged(df, name)
+    size = table.agg(F.sum(values if isinstance(values, Column) else F.lit(values))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_VALUES else table
+
+
 def buckets(spark: SparkSession) -> int:
     """Number of parts a shuffle is dealt to; set it in proportion to the data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sprintbook.llm import matching
 from sprintbook.llm.arrays import LOWER_CODES, WHITE_SPACE, mix, slices, window_hashes, window_rows, words
-from sprintbook.llm.cluster import buckets, linked_groups, ship, staged
+from sprintbook.llm.cluster import buckets, linked_groups, lookup, ship, staged
 
 #: Coordinates of the points in the R-tree.
 COORDINATES = 32
@@ -187,6 +187,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     met = linked_groups(matching.links(docs.select("text").mapInArrow(keys, matching.KEYED)))
     chosen = (sets.where("n > 0").groupBy("digest").agg(F.min(F.struct("key")).alias("first"))
               .join(met, F.col("digest") == F.col("member")).select(F.col("first.key").alias("chosen"), F.col("smallest").alias("met")))
+    chosen = lookup(chosen, "chosen", 2)
     members = docs.join(chosen, F.col("key").eqNullSafe(F.col("chosen"))).select("met", "key", "text")
     dealt = matching.by_cell(matching.in_blocks(members, "met", "key").select("cell", "text"))
     linked = linked_groups(dealt.mapInArrow(verify, "a bigint, b bigint"))
@@ -204,5 +205,6 @@ def first_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     Rows that share a key are kept or removed together; rows without a key stay.
     """
-    gone = near_duplicates(docs, key, text, width, least).where(F.col("component_id") != F.col(key)).select(F.col(key).alias("gone")).distinct()
-    return docs.join(gone, docs[key] == gone["gone"], "left_anti")
+    groups = near_duplicates(docs, key, text, width, least)
+    gone = lookup(groups.where(F.col("component_id") != F.col(key)).select(F.col(key).alias("gone")).distinct(), "gone")
+    return docs.alias("docs").join(gone.alias("found"), F.col(f"docs.{key}") == F.col("found.gone"), "left_anti")

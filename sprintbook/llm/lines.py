@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sprintbook.llm import matching
 from sprintbook.llm.arrays import hash_ranges, mix, range_hasher, slices
-from sprintbook.llm.cluster import buckets, linked_groups, ship, staged
+from sprintbook.llm.cluster import buckets, linked_groups, lookup, ship, staged
 
 EDITS = 2
 #: Shorter lines are headings, list marks and the like; they always stay.
@@ -178,7 +178,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edi
         F.struct("key", "copy", F.col("line.numbers").alias("number")).alias("place"), F.col("line.digests").alias("digest"))
     first = staged(places.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("times")), "first")
     met = linked_groups(matching.links(docs.select("text").mapInArrow(keys, matching.KEYED)))
-    members = (met.join(first, met["member"] == first["digest"]).select("digest", "smallest", "first")
+    members = (lookup(met.join(first, met["member"] == first["digest"]).select("digest", "smallest", "first"), "met", 5)
                .join(docs.select("text").mapInArrow(contents, "digest bigint, line binary"), "digest"))
     dealt = matching.by_cell(matching.in_blocks(members, "smallest", "digest"), "first").select("cell", "digest", "line")
     late = dealt.mapInArrow(verify, "late bigint").distinct()
@@ -196,7 +196,8 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     A text of which nothing repeats is unchanged, null included.
     """
     found = repeated_lines(docs, key, text, edits, least_bytes).where(F.size("repeated") > 0).select(
-        F.col(key).alias("key"), "copy", "repeated").distinct().alias("found")
+        F.col(key).alias("key"), "copy", "repeated").distinct()
+    found = lookup(found, "repeated", F.size("repeated") + 2).alias("found")
     whole = docs.alias("docs")
     joined = whole.join(found, F.col(f"docs.{key}").eqNullSafe(F.col("found.key")) & (F.xxhash64(f"docs.{text}") == F.col("found.copy")), "left")
     kept = F.filter(F.split(f"docs.{text}", "\n", -1), lambda _, i: ~F.array_contains("found.repeated", i.cast("bigint")))
