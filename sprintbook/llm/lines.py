@@ -4,6 +4,9 @@ A line within k edits of another one of a given length contains at least one of
 segments that the other line is cut into, near its old place. These segments, with the
 line's length, are the keys under which similar lines meet. Lines that met are compared by
 a bit-parallel edit distance that keeps to a band of 2k + 1 diagonals.
+
+In a short line a few edits make another word or number, so short lines repeat only lines
+that are equal to them.
 """
 
 from __future__ import annotations
@@ -16,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sprintbook.llm import matching
-from sprintbook.llm.arrays import hash_ranges, mix, range_hasher, slices
+from sprintbook.llm.arrays import WHITE_SPACE, hash_ranges, mix, range_hasher, slices
 from sprintbook.llm.cluster import buckets, linked_groups, lookup, ship, staged
 
 EDITS = 2
-#: Shorter lines are headings, list marks and the like; they always stay.
+#: Shorter lines repeat only exact copies.
 LEAST_BYTES = 40
 _BLOCK = 1 << 20
 
@@ -115,8 +118,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edi
     """Which lines of each text repeat an earlier line, up to ``edits`` edited bytes.
 
     Earlier is a line of a smaller key, or of the same text with a smaller number. Lines are
-    judged on the input, not on what is left of it; those under ``least_bytes`` bytes
-    neither repeat nor are repeated. Returns (key, copy bigint, n_lines bigint, repeated
+    judged on the input, not on what is left of it. Those under ``least_bytes`` bytes must be
+    equal, and if they are blank, they only part paragraphs and never count as repeated. Returns (key, copy bigint, n_lines bigint, repeated
     array<bigint>) for every row: a digest of the text, its number of lines, and the numbers
     of the repeated ones, from 0 and sorted. The digest is Spark's xxhash64. A null text counts as empty and has one empty
     line. Null keys come first. Rows that repeat both key and text get the same result, as if
@@ -127,16 +130,18 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", edi
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("copy"))
     kind = docs.schema["key"].dataType.simpleString()
 
-    def lines(data: np.ndarray, bounds: np.ndarray):
+    def lines(data: np.ndarray, bounds: np.ndarray, short: bool = False):
         row, number, starts, ends = split_lines(data, bounds)
-        long = ends - starts >= least_bytes
-        row, number, starts, ends = row[long], number[long], starts[long], ends[long]
+        which = ends - starts >= least_bytes
+        if short:
+            which |= (ends > starts) & np.logical_or.reduceat(np.append(~WHITE_SPACE[data], False), starts)
+        row, number, starts, ends = row[which], number[which], starts[which], ends[which]
         return row, number, starts, ends, hash_ranges(data, starts, ends).view(np.int64)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, data, bounds in slices(batch.column(1)):
-                row, number, _, _, digest = lines(data, bounds)
+                row, number, _, _, digest = lines(data, bounds, short=True)
                 at = pa.array(np.searchsorted(row, np.arange(end - start + 1)), pa.int32())
                 yield pa.record_batch([
                     batch.column(0).slice(start, end - start), batch.column(2).slice(start, end - start),

@@ -99,9 +99,18 @@ def test_repeated_lines(spark):
     rows = [(1, f"{base}\nshort\n{base}"), (2, base.replace("forty", "forti")), (3, f"x{base}y\nshort"), (4, base.replace("line", "page")), (5, None)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = {r["doc_id"]: r["repeated"] for r in lines.repeated_lines(df).collect()}
-    assert got == {1: [2], 2: [0], 3: [0], 4: [], 5: []}
+    assert got == {1: [2], 2: [0], 3: [0, 1], 4: [], 5: []}
     kept = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(df).collect()}
-    assert kept == {1: f"{base}\nshort", 2: "", 3: "short", 4: rows[3][1], 5: None}
+    assert kept == {1: f"{base}\nshort", 2: "", 3: "", 4: rows[3][1], 5: None}
+
+
+def test_short_lines_repeat_exact_copies_only(spark):
+    rows = [(1, "Home\n\n \nContact\nHome"), (2, "Hume\n\n \nContact"), (3, "Contact\r\n\r\nHome"), (4, ""), (5, "\nx\n")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r["doc_id"]: r["repeated"] for r in lines.repeated_lines(df).collect()}
+    assert got == {1: [4], 2: [3], 3: [2], 4: [], 5: []}
+    kept = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(df).collect()}
+    assert kept == {1: "Home\n\n \nContact", 2: "Hume\n\n ", 3: "Contact\r\n\r", 4: "", 5: "\nx\n"}
 
 
 def test_benchmark_hits(spark, docs, texts, monkeypatch):
