@@ -32,10 +32,15 @@ LEAST_EVIDENCE = 25.0
 CONTEXT = 12
 #: Terms shorter than this must be spelled exactly.
 FUZZY_LENGTH = 5
-_WORD = re.compile(r"[^\W_]+")
+#: Chinese characters and Japanese kana, which are written without spaces between words.
+_DENSE = "\u3005-\u3007\u3041-\u3096\u30A1-\u30FA\u30FC-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\U00020000-\U0003FFFF"
+#: Characters that a term of such a script has at most; a word may begin at each character.
+_DENSE_LENGTH = 4
+_WORD = re.compile(rf"[^\W_{_DENSE}]+")
+_DENSE_WORD = re.compile(rf"(?=([{_DENSE}]{{1,{_DENSE_LENGTH}}}))")
 _STEMS = range(4, 9)
-_QUOTES = "\"'“”„«»‘’"
-_POINTS = 0x3000
+_QUOTES = "\"'“”„«»‘’「」『』"
+_POINTS = 0x110000
 
 
 class Automaton(NamedTuple):
@@ -94,7 +99,11 @@ def compile_terms(terms: list[str]) -> Automaton:
             continue
         result.append(accepted(nodes, False))
         row = []
+        known = {x for node, _ in nodes for x in children[node]}
         for letter in [None, *alphabet]:
+            if letter is not None and letter not in known:
+                row.append(row[0])
+                continue
             after = set()
             for node, edits in nodes:
                 if letter in children[node]:
@@ -109,7 +118,7 @@ def compile_terms(terms: list[str]) -> Automaton:
                 order.append(after)
             row.append(states[after])
         moves.append(row)
-    letters = np.zeros(_POINTS, np.uint8)
+    letters = np.zeros(_POINTS, np.uint16)
     for k, letter in enumerate(alphabet):
         letters[ord(letter)] = k + 1
     return Automaton(letters, np.array(moves, np.int32),
@@ -117,24 +126,35 @@ def compile_terms(terms: list[str]) -> Automaton:
 
 
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    points = [chr(i) for i in range(_POINTS)]
-    lower = np.array([ord(x.lower()) if len(x.lower()) == 1 and ord(x.lower()) < _POINTS else i for i, x in enumerate(points)])
-    return lower, np.array([x.isalnum() for x in points]), np.isin(np.arange(_POINTS), [ord(x) for x in _QUOTES])
+    """By code point: its small letter; 0 between words, 1 in a word, 2 if a word may begin at each; whether it quotes."""
+    every = np.arange(_POINTS, dtype=np.uint32)
+    text = every.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    lower, kind = every.copy(), np.zeros(_POINTS, np.uint8)
+    for pattern, value in ((_WORD, 1), (re.compile(f"[{_DENSE}]+"), 2)):
+        for run in pattern.finditer(text):
+            kind[run.start():run.end()] = value
+    for i in np.flatnonzero(kind == 1).tolist():
+        small = text[i].lower()
+        if len(small) == 1:
+            lower[i] = ord(small)
+    return lower, kind, np.isin(every, [ord(x) for x in _QUOTES])
 
 
 def features(data: np.ndarray, bounds: np.ndarray, automaton: Automaton, evidence: np.ndarray, tables: tuple) -> np.ndarray:
     """What the matches in each text add up to: plain, misspelled, quoted, strongest, count."""
-    lower, inside, quotes = tables
+    lower, kind, quotes = tables
     points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-    points = np.minimum(points, _POINTS - 1)
     before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     bounds = before[bounds]
     edge = np.zeros(len(points) + 1, bool)
     edge[bounds] = True
-    here = np.zeros(len(points) + 2, bool)
-    here[1:-1] = inside[points]
-    starts = np.flatnonzero(here[1:-1] & (edge[:-1] | ~here[:-2]))
-    ends = np.flatnonzero(here[1:-1] & (edge[1:] | ~here[2:])) + 1
+    kinds = np.zeros(len(points) + 2, np.uint8)
+    kinds[1:-1] = kind[points]
+    here = kinds[1:-1]
+    starts = np.flatnonzero((here > 0) & (edge[:-1] | (here != kinds[:-2]) | (here == 2)))
+    stops = np.flatnonzero((here > 0) & (edge[1:] | (here != kinds[2:]))) + 1
+    ends = stops[np.searchsorted(stops, starts, "right")]
+    ends = np.where(here[starts] == 2, np.minimum(ends, starts + _DENSE_LENGTH), ends)
     letters = automaton.letters[lower[points]]
     word, at, end = np.arange(len(starts)), starts, ends
     state = np.ones(len(starts), np.int32)
@@ -172,7 +192,8 @@ def _labelled(docs: DataFrame, labels: DataFrame, key: str, text: str, most: int
 
 def _terms_of(text: str) -> set[str]:
     found = {*_WORD.findall(text.lower())}
-    return found | {f"{x[:k]}*" for x in found for k in _STEMS if len(x) > k}
+    dense = {*_DENSE_WORD.findall(text)}
+    return found | {f"{x[:k]}*" for x in found for k in _STEMS if len(x) > k} | {f"{x[:k + 1]}*" for x in dense for k in range(len(x))}
 
 
 def _counts(known: DataFrame, only: set[str] | None) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,6 +198,26 @@ def test_toxicity_catches_misspelled_terms(spark):
     assert score[1] > 0.5 > 0.3 > max(score[2], score[4]) and score[3] > score[2]
 
 
+@pytest.mark.parametrize("letters, between, term", [("가나다라마", " ", "투덜이"), ("春夏秋冬山川", "", "怒魚"), ("あいうえお", "", "ぶつくさ"), ("𐐨𐐩𐐪𐐫", " ", "𐐬𐐭𐐮")])
+def test_toxic_terms_in_any_script(spark, letters, between, term):
+    rng = random.Random(3)
+    text = lambda *more: between.join(rng.sample([*("".join(rng.choices(letters, k=3)) for _ in range(20)), *more], 20 + len(more)))
+    rows = [(i, text(term) if i % 4 == 0 else text()) for i in range(200)]  # the terms are invented insults
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    model = toxicity.learn(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id bigint, toxic int"))
+    tests = spark.createDataFrame([(1, text(term)), (2, text())], "doc_id bigint, text string")
+    score = {r["doc_id"]: r["score"] for r in toxicity.toxicity_scores(tests, model).collect()}
+    assert score[1] > 0.5 > 0.3 > score[2]
+
+
+def test_lexicon_with_more_letters_than_a_byte_counts():
+    terms = [chr(0xAC00 + 2 * i) + chr(0xAC01 + 2 * i) for i in range(200)]
+    automaton = toxicity.compile_terms(terms)
+    data = " ".join(terms).encode()
+    found = toxicity.features(np.frombuffer(data, np.uint8), np.array([0, len(data)]), automaton, np.ones(200), toxicity._tables())
+    assert round(np.expm1(found[0, 4])) == 200
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     for run in (jaccard.near_duplicates, passages.without_repeated_passages, suffixes.without_repeated_strings, lines.repeated_lines):
