@@ -38,6 +38,11 @@ def _plain(url: str) -> str:
     return "".join(x if x > " " and x != "\x7f" else "".join(f"%{b:02X}" for b in x.encode()) for x in url)
 
 
+def _index_key(url: str) -> str:
+    """A URL as the first field of an index line: ASCII without white space or a brace that could begin the JSON."""
+    return "".join(x if "!" <= x <= "~" and x != "{" else "".join(f"%{b:02X}" for b in x.encode()) for x in url)
+
+
 def record(page_id: int | None, url: str | None, payload: bytes | None, size: int, digest: str, refers_to: int | None, date: str) -> bytes:
     """One gzip member with a response, or with a revisit if ``refers_to`` is given."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
@@ -80,7 +85,7 @@ class ArchiveWriter:
     def add(self, url: str | None, digest: str, member: bytes, date: str) -> None:
         stamp = "".join(x for x in date if x.isdigit())
         place = {"url": url, "digest": f"sha256:{digest}", "offset": self.size, "length": len(member), "filename": "data.warc.gz"}
-        self.index.append(f"{_plain(url or '')} {stamp} {json.dumps(place)}\n")
+        self.index.append(f"{_index_key(url or '')} {stamp} {json.dumps(place)}\n")
         self.member.write(member)
         self.size += len(member)
 
@@ -191,8 +196,8 @@ def read_archives(paths: DataFrame) -> DataFrame:
                 with store.open_input_file(name) as file:
                     where = members(file, file.size())
                     file.seek(where[INDEX][0])
-                    lines = file.read(where[INDEX][1]).decode().splitlines()
-                found = [json.loads(x[x.index("{"):]) for x in lines]
+                    lines = file.read(where[INDEX][1]).split(b"\n")
+                found = [json.loads(x.split(b" ", 2)[2]) for x in lines if x]
                 yield pa.record_batch([pa.array([path] * len(found), pa.string()), pa.array([where[DATA][0] + x["offset"] for x in found], pa.int64()),
                                        pa.array([x["length"] for x in found], pa.int64())], names=["path", "start", "length"])
 

@@ -173,6 +173,13 @@ def test_archives_read_back(spark, tmp_path):
     assert _sorted((r["page_id"], r["record_type"], r["refers_to"], r["payload_bytes"], r["payload_digest"]) for r in got) == _sorted(want)
 
 
+def test_archives_index_any_url(spark, tmp_path):
+    urls = ["http://a.example/{id}", "http://a.example/\x85b", "http://a.example/\u2028{\u2029", "http://é.example/", "{", ""]
+    df = spark.createDataFrame([(i, x, "text") for i, x in enumerate(urls)], "page_id bigint, url string, html string")
+    got = warc.read_archives(warc.write_archives(df, str(tmp_path))).collect()
+    assert {r["page_id"]: r["url"] for r in got} == dict(enumerate(urls))
+
+
 def test_nearest_vectors(spark):
     rng = random.Random(5)
     rows = [(i, [float(rng.randint(-4, 4)) * (1 + i % 7) for _ in range(3)], "x") for i in range(120)] + [(120, None, "x"), (121, [1.0, None, 2.0], "x"), (122, [float("nan")] * 3, "x")]
