@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that repeat ten consecutive words of a benchmark item."""
+    """Leave out documents that repeat ten consecutive words of a benchmark item, or a shorter item as whole lines."""
     return decontamination.without_benchmark(docs, read_table(spark, root, "benchmark"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from sprintbook.llm.arrays import LOWER_CODES, NOT_WORD, covered, slices, text_bytes, window_hashes, words
+from sprintbook.llm.arrays import LOWER_CODES, NOT_WORD, Words, covered, slices, text_bytes, window_hashes, words
 from sprintbook.llm.cluster import ship
 
 WINDOW = 10
@@ -188,8 +188,21 @@ def _hits(data: np.ndarray, bounds: np.ndarray, tables: list[Patterns], ids: lis
                                      pa.array([i for _, i in named], pa.string())))
 
 
+def _whole_lines(data: np.ndarray, found: Words, places: np.ndarray, length: int) -> np.ndarray:
+    """Those places where the ``length`` words from there on are all words of one or more lines."""
+    line = np.searchsorted(np.flatnonzero(data == 10), found.starts)
+    edge = np.ones(len(line) + 1, bool)
+    edge[1:-1] = line[1:] != line[:-1]
+    edge[found.first] = True
+    return places[edge[places] & edge[places + length]]
+
+
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
-    """The rows of ``docs`` that repeat no benchmark passage, with all their columns."""
+    """The rows of ``docs`` that repeat no benchmark passage, with all their columns.
+
+    An item of fewer than ``window`` words, such as "Yes", also occurs by chance. It counts
+    only where it makes up whole lines of a text.
+    """
     ship()
     place = docs.columns.index(text)
     for block in _passes(benchmark, "item_id", "text"):
@@ -202,7 +215,10 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                     found = words(data, bounds, NOT_WORD, LOWER_CODES)
                     keep = np.ones(end - row, bool)
                     for table in searched:
-                        keep[np.searchsorted(found.first, search(found.hashes, found.first, table)[0], "right") - 1] = False
+                        places = search(found.hashes, found.first, table)[0]
+                        if table.length < window:
+                            places = _whole_lines(data, found, places, table.length)
+                        keep[np.searchsorted(found.first, places, "right") - 1] = False
                     yield batch.slice(row, end - row).filter(pa.array(keep))
 
         docs = docs.mapInArrow(run, docs.schema)

@@ -123,21 +123,32 @@ def test_benchmark_hits(spark, docs, texts, monkeypatch):
         w = word.findall(_lower(text))
         for i in range(max(1, len(w) - 9) if w else 0):
             owner.setdefault(tuple(w[i:i + 10]), set()).add(str(item))
-    want = []
+    want, clean_texts = [], []
     for key, text in texts:
         w, hit, found = word.findall(_lower(text)), set(), set()
+        parts = [word.findall(x) for x in _lower(text).split("\n")]
+        runs = {tuple(sum(parts[i:j], [])) for i in range(len(parts)) for j in range(i + 1, len(parts) + 1)}
         for pattern, names in owner.items():
             for i in range(len(w) - len(pattern) + 1):
                 if tuple(w[i:i + len(pattern)]) == pattern:
                     hit |= set(range(i, i + len(pattern)))
                     found |= names
         want.append((key, len(w), len(hit), sorted(found)))
+        if not any(x in runs if len(x) < 10 else x in {tuple(w[i:i + 10]) for i in range(len(w) - 9)} for x in owner):
+            clean_texts.append((key, text))
     for size in (1 << 24, 500):
         monkeypatch.setattr(decontamination, "PASS_BYTES", size)
         got = [(r[0], r[1], sum(x["end"] - x["start"] for x in r[2]), sorted(r[3])) for r in decontamination.benchmark_hits(docs, benchmark).collect()]
         assert _sorted(got) == _sorted(want)
         clean = decontamination.without_benchmark(docs, benchmark)
-        assert clean.columns == docs.columns and clean.count() == sum(not x[2] for x in want)
+        assert clean.columns == docs.columns and _sorted(clean.select("doc_id", "text").collect()) == _sorted(clean_texts)
+
+
+def test_short_benchmark_items_drop_whole_lines_only(spark):
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "Who?\nNobody")], "item_id bigint, text string")
+    texts = ["Yes, it rains.", "It rains.\n- yes!\nStill", "yes", "Ask who\nnobody", "so\nwho\n\nnobody", "nobody", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r["doc_id"] for r in decontamination.without_benchmark(docs, benchmark).collect()} == {0, 3, 5, 6}
 
 
 def test_bpe_round_trip_with_long_runs(spark):
