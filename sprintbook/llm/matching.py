@@ -18,11 +18,18 @@ from pyspark.sql import functions as F
 
 from sprintbook.llm.arrays import mix
 
-#: Rows of a candidate group that one task compares with as many others.
+#: Rows of a candidate group that one task compares with as many others, and their bytes.
 BLOCK_ROWS = 4096
+BLOCK_BYTES = 16 << 20
+COUNTED = "part int, keys binary, ids binary, shared binary, known binary"
 KEYED = "part int, keys binary, ids binary, links binary"
 
 
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Part of the key space; it grows with the key, so sorted keys lie in order of parts."""
+    return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
 def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys, the smallest id of each, and links from the other ids to it."""
     order = np.lexsort((ids, keys))
@@ -36,7 +43,7 @@ def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 def keyed(keys: np.ndarray, ids: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     """Rows of ``KEYED`` for one slice of texts; ids are non-negative or negative int64."""
     keys, ids, links = _stars(keys, ids.astype(np.int64))
-    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    part = part_of(keys, parts)
     at = np.searchsorted(part, np.arange(parts + 1))
     full = np.flatnonzero(np.diff(at))
     order = [np.argsort(ids[at[k]:at[k + 1]], kind="stable") + at[k] for k in full]  # equal ids side by side pack well
@@ -58,13 +65,68 @@ def links(rows: DataFrame) -> DataFrame:
     return rows.groupBy("part").applyInArrow(run, "a bigint, b bigint")
 
 
-def in_blocks(members: DataFrame, group: str, row: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def keyed_once(keys: np.ndarray, ids: np.ndarray, names: np.ndarray, need: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``COUNTED`` for one slice of texts, to find the ids that share enough keys.
+
+    ``names`` lists the different ids, ``need`` how many keys each must share. A key that
+    several ids of the slice have is counted here and sent on once.
+    """
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, bool)
+    alone = new & np.append(new[1:], True) if len(keys) else new
+    many = keys[new & ~alone]
+    shared, count = np.unique(ids[~alone], return_counts=True)
+    keys, ids = keys[alone], ids[alone]
+    at, more = (np.searchsorted(part_of(x, parts), np.arange(parts + 1)) for x in (keys, many))
+    rows = []
+    for k in range(parts):
+        o = np.argsort(ids[at[k]:at[k + 1]], kind="stable") + at[k]  # equal ids side by side pack well
+        if len(o) or more[k] < more[k + 1]:
+            rows.append((k, keys[o].tobytes(), ids[o].tobytes(), many[more[k]:more[k + 1]].tobytes(), b""))
+    counts = np.zeros(len(names), np.int64)
+    place = np.argsort(names)
+    counts[place[np.searchsorted(names, shared, sorter=place)]] = count
+    if len(names):
+        rows.append((int(names[0]) % parts, b"", b"", b"", np.stack([names, counts, need], 1).tobytes()))
+    yield pa.record_batch([pa.array(list(x), pa.binary() if i else pa.int32()) for i, x in enumerate(zip(*rows))] if rows else
+                          [pa.array([], pa.binary() if i else pa.int32()) for i in range(5)], names=["part", "keys", "ids", "shared", "known"])
+
+
+def often_shared(rows: DataFrame) -> DataFrame:
+    """The ids (digest) that share as many keys with others as they need, from rows of ``COUNTED``."""
+    def run(table: pa.Table) -> pa.Table:
+        keys, ids, shared, known = (joined(table, k, t) for k, t in (("keys", np.uint64), ("ids", np.int64), ("shared", np.uint64), ("known", np.int64)))
+        order = np.lexsort((ids, keys))
+        keys, ids = keys[order], ids[order]
+        again = np.zeros(len(keys), bool)
+        if len(keys):
+            new = np.concatenate([[True], keys[1:] != keys[:-1]])
+            first = np.flatnonzero(new)
+            span = np.diff(np.append(first, len(keys)))
+            again = np.repeat(np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first), span)
+            again |= np.repeat(np.isin(keys[first], shared), span)
+            again &= new | np.concatenate([[True], ids[1:] != ids[:-1]])
+        name, count = np.unique(ids[again], return_counts=True)
+        known = known.reshape(-1, 3)
+        return pa.table({"digest": np.concatenate([name, known[:, 0]]), "n": np.concatenate([count, known[:, 1]]),
+                         "need": pa.array(np.concatenate([np.zeros(len(name), np.int64), known[:, 2]]))})
+
+    counts = rows.groupBy("part").applyInArrow(run, "digest bigint, n bigint, need bigint")
+    return counts.groupBy("digest").agg(F.sum("n").alias("n"), F.max("need").alias("need")).where("n >= need").select("digest")
+
+
+def in_blocks(members: DataFrame, group: str, row: str, block_rows: int = BLOCK_ROWS, size: str | None = None) -> DataFrame:
     """Deal groups to tasks so that any two rows of a group meet in at least one.
 
     Adds ``cell``. A group of up to ``block_rows`` rows is one cell. A larger one is cut into
-    blocks, and each pair of blocks is a cell, so no task holds more than two blocks.
+    blocks, and each pair of blocks is a cell, so no task holds more than two blocks. If
+    ``size`` names a column with the bytes of a row, blocks are bounded by bytes too.
     """
-    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    blocks = F.ceil(F.count("*") / block_rows)
+    if size:
+        blocks = F.greatest(blocks, F.ceil(F.sum(size) / BLOCK_BYTES))
+    sizes = members.groupBy(group).agg(blocks.cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64(row), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (members.join(sizes, group).withColumn("own", own).withColumn("other", other)
