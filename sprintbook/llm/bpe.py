@@ -6,6 +6,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,19 @@ class Codec:
     """Encode and decode texts of any length by the ranks in a rank file's bytes."""
 
     def __init__(self, ranks: bytes):
+        self.ranks = ranks
+        self.split = self._encoding("split", PATTERN)
+
+    def _encoding(self, name: str, pattern: str):
         import tiktoken
 
-        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
-        self.split = tiktoken.Encoding("split", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-        self.whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=table, special_tokens={})
+        table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines()) if token}
+        return tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=table, special_tokens={})
+
+    @cached_property
+    def whole(self):
+        """Takes a text as one match; few texts need it."""
+        return self._encoding("whole", r"[\s\S]+")
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text. Control strings in it are ordinary text."""

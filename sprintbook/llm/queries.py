@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintbook.llm import bpe, decontamination, jaccard, lines, passages, suffixes, topk, warc
+from sprintbook.llm import bpe, collocations, decontamination, jaccard, language, lines, passages, suffixes, topk, warc
 from sprintbook.llm import toxicity as tox
 from sprintbook.tables import read_table
 
@@ -83,3 +83,16 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others."""
     return topk.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document; a quarter of the known languages is never learned from."""
+    docs = read_table(spark, root, "documents")
+    model = language.learn(docs.where(_taught("doc_id")))
+    return language.languages(docs, model).select(
+        "doc_id", F.coalesce(~_taught("doc_id"), F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 best phrases of each language."""
+    return collocations.collocations(read_table(spark, root, "documents"))

@@ -41,6 +41,8 @@ _DENSE_WORD = re.compile(rf"(?=([{_DENSE}]{{1,{_DENSE_LENGTH}}}))")
 _STEMS = range(4, 9)
 _QUOTES = "\"'“”„«»‘’「」『』"
 _POINTS = 0x110000
+#: Bytes of text that are scored at once; scoring needs about 40 times as much memory.
+_SLICE_BYTES = 1 << 20
 
 
 class Automaton(NamedTuple):
@@ -278,7 +280,7 @@ def _scored(docs: DataFrame, key: str, text: str, model: Model, with_features: b
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = _scorer(Model(*parts))
         for batch in batches:
-            for row, end, data, bounds in slices(batch.column(1)):
+            for row, end, data, bounds in slices(batch.column(1), _SLICE_BYTES):
                 found, values = score(data, bounds)
                 more = pa.array(list(found), pa.list_(pa.float64())) if with_features else pa.array(values)
                 yield pa.record_batch([batch.column(0).slice(row, end - row), more], names=[key, last])
@@ -305,7 +307,7 @@ def without_toxic(docs: DataFrame, model: Model, threshold: float, text: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = _scorer(Model(*parts))
         for batch in batches:
-            for row, end, data, bounds in slices(batch.column(place)):
+            for row, end, data, bounds in slices(batch.column(place), _SLICE_BYTES):
                 yield batch.slice(row, end - row).filter(pa.array(score(data, bounds)[1] < threshold))
 
     return docs.mapInArrow(run, docs.schema)
