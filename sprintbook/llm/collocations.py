@@ -11,6 +11,7 @@ that may let others pass but stop none; exact counts then decide.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,18 +53,23 @@ def _tokens(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield mix(found.hashes ^ codes[kind]), piece, data, found, names[kind]
 
 
-def _sieve(hashes: DataFrame) -> np.ndarray:
-    """A bitmap with a bit for every value in column ``hash``; at most a few MB, however many there are."""
+def _sieve(hashes: DataFrame) -> bytes:
+    """A compressed bitmap with a bit for every value in column ``hash``; at most 2 MB, however many there are."""
     cell = F.pmod(F.col("hash"), F.lit(_CELLS))
     rows = hashes.select(F.floor(cell / 64).cast("int").alias("at"), F.pmod(cell, F.lit(64)).cast("int").alias("bit")).groupBy("at").agg(
         F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
     out = np.zeros(_CELLS // 64, np.int64)
     out[rows.column("at").to_numpy()] = rows.column("bits").to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
+    return zlib.compress(out.tobytes(), 1)
+
+
+def _bits(sieve: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(sieve), np.uint8)
 
 
 def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return sieve[(hashes & np.uint64(_CELLS - 1)).astype(np.int64)]
+    cell = (hashes & np.uint64(_CELLS - 1)).astype(np.int64)
+    return sieve[cell >> 3] >> (cell & 7).astype(np.uint8) & 1 > 0
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -93,7 +99,7 @@ def _with_codes(table: DataFrame) -> DataFrame:
     return table.mapInArrow(run, "lang string, word string, n bigint, code bigint, hash bigint")
 
 
-def _grown(docs: DataFrame, length: int, begun: np.ndarray, frequent: np.ndarray, least: int, longest: int) -> DataFrame:
+def _grown(docs: DataFrame, length: int, begun: bytes, frequent: bytes, least: int, longest: int) -> DataFrame:
     """Frequent phrases of ``length`` words whose beginning and last word pass: (hash, codes, n, whole).
 
     ``whole`` is false if the phrase always has the same word before it, or after it.
@@ -112,12 +118,13 @@ def _grown(docs: DataFrame, length: int, begun: np.ndarray, frequent: np.ndarray
         return hashes[first], np.add.reduceat(counts[order], first), *same, codes[order[first]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words_in, words_before = _bits(frequent), _bits(begun)
         for batch in batches:
             for codes, piece, *_ in _tokens(batch):
                 if len(codes) < length:
                     continue
-                at = np.flatnonzero((piece[:len(codes) - length + 1] == piece[length - 1:]) & _passes(frequent, mix(codes))[length - 1:]
-                                    & _passes(begun, window_hashes(codes, length - 1))[:len(codes) - length + 1])
+                at = np.flatnonzero((piece[:len(codes) - length + 1] == piece[length - 1:]) & _passes(words_in, mix(codes))[length - 1:]
+                                    & _passes(words_before, window_hashes(codes, length - 1))[:len(codes) - length + 1])
                 around, edge = np.concatenate([[np.uint64(0)], codes, [np.uint64(0)]]), np.concatenate([[-1], piece, [-1]])
                 sides = [np.where(edge[at + i] == piece[at], around[at + i], np.uint64(0)) for i in (0, length + 1)]
                 rows = merged(window_hashes(codes, length)[at], np.ones(len(at), np.int64), sides, np.stack([codes[at + i] for i in range(length)], 1))
@@ -138,14 +145,15 @@ def _grown(docs: DataFrame, length: int, begun: np.ndarray, frequent: np.ndarray
         gather, "hash bigint, codes array<bigint>, n bigint, whole boolean")
 
 
-def _counted(docs: DataFrame, wanted: np.ndarray, longest: int) -> DataFrame:
+def _counted(docs: DataFrame, wanted: bytes, longest: int) -> DataFrame:
     """How often phrases of two words and more occur whose hash passes: (hash, n)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        looked_for = _bits(wanted)
         for batch in batches:
             for codes, piece, *_ in _tokens(batch):
                 for length in range(2, min(longest, len(codes) + 1)):
                     hashes = window_hashes(codes, length)
-                    found, count = np.unique(hashes[(piece[:len(hashes)] == piece[length - 1:]) & _passes(wanted, hashes)], return_counts=True)
+                    found, count = np.unique(hashes[(piece[:len(hashes)] == piece[length - 1:]) & _passes(looked_for, hashes)], return_counts=True)
                     yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(count)], names=["hash", "n"])
 
     return docs.mapInArrow(run, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
@@ -221,7 +229,7 @@ def collocations(docs: DataFrame, text: str = "text", language: str = "lang", mo
     return _top(spelled, most, F.desc("score"), F.desc("a"), "phrase").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
-def _expanded(docs: DataFrame, firsts: DataFrame, known: DataFrame, frequent: np.ndarray, total: dict[str, int], least: int, longest: int,
+def _expanded(docs: DataFrame, firsts: DataFrame, known: DataFrame, frequent: bytes, total: dict[str, int], least: int, longest: int,
               before: DataFrame | None) -> DataFrame:
     """All phrases that begin with one of ``firsts`` and aren't part of a longer one, scored, with those found before."""
     begun, levels = _sieve(firsts), []
