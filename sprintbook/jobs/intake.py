@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from sprintbook.jobs._schema import conform
 from sprintbook.operators import catalog as cat
 from sprintbook.operators import plan as pl
-from sprintbook.tables import HISTORY_COLUMNS, Tables
+from sprintbook.operators.trends import history_slices, role_forecast
+from sprintbook.plans.history import archive_quarter, read_history
+from sprintbook.plans.load import load_plan
+from sprintbook.session import new_work_dir
+from sprintbook.tables import Tables, read_table
 
 PLAN_ROW = ("quarter_id int, source_file string, row_no bigint, tribe string, app string, role string, "
             "resource string, reserved_sprints int")
@@ -30,6 +34,10 @@ PLAN_VS_RESERVATIONS_DIFF = ("quarter_id int, tribe string, app string, resource
                              "change string, old_quota int, new_quota int")
 RESERVATIONS = ("id bigint, quarter_id int, tribe_id bigint, app_id bigint, tribe_name string, app_name string, "
                 "resource_id bigint, resource_name string, role string, assign_type string, reserved_sprints int")
+LOAD_REPORT = "quarter_id int, outcome string, n bigint, source_file string, row_no bigint, missing array<string>"
+SPLIT_PEOPLE = "quarter_id int, name string, spellings array<string>, n_rows bigint, total_reserved bigint, hidden_overrun boolean"
+HISTORY_SLICES = "quarter_id int, n_rows bigint, bookings bigint, repeats bigint, conflicts bigint"
+ROLE_FORECAST = "quarter_id int, role string, forecast double, capacity bigint, shortfall double"
 HISTORY = ("quarter_id int, orig_id bigint, tribe_name string, app_name string, resource_name string, role string, "
            "assignment_type string, s1 boolean, s2 boolean, s3 boolean, s4 boolean, s5 boolean, s6 boolean, "
            "edited boolean, updated_at timestamp_ntz")
@@ -84,10 +92,8 @@ def assign_dense_ids(spark: SparkSession, root: str) -> DataFrame:
 def build_reservations(spark: SparkSession, root: str) -> DataFrame:
     """Kept plan rows with tribe, app and resource ids from the dimension tables."""
     t = Tables(spark, root)
-    deduped = _deduped(t)
-    classified = pl.classify_resources(deduped)
-    ids = pl.assign_dense_ids(deduped)
-    return conform(pl.build_reservations(classified, ids, t.tribes, t.apps, t.resources), BUILD_RESERVATIONS)
+    numbered = pl.assign_dense_ids(pl.classify_resources(_deduped(t)))
+    return conform(pl.build_reservations(numbered, t.tribes, t.apps, t.resources), BUILD_RESERVATIONS)
 
 
 def upsert_resources(spark: SparkSession, root: str, quarter_id: int | None = None) -> DataFrame:
@@ -113,45 +119,39 @@ def plan_vs_reservations_diff(spark: SparkSession, root: str, quarter_id: int |
     return conform(pl.plan_vs_reservations(new_rows, old_rows), PLAN_VS_RESERVATIONS_DIFF)
 
 
-def quarter_reservations(plan_rows: DataFrame, quarter_id: int) -> DataFrame:
-    """The reservations a load of quarter ``quarter_id``'s plan produces, with rebuilt dimension ids."""
-    deduped = pl.dedupe_plan(pl.clean_plan(plan_rows.where(F.col("quarter_id") == F.lit(quarter_id))))
-    classified = pl.classify_resources(deduped)
-    ids = pl.assign_dense_ids(deduped)
-    dims = pl.build_dimensions(deduped)
+def load_quarter_plan(spark: SparkSession, root: str, quarter_id: int | None = None, out: str | None = None) -> DataFrame:
+    """Load one quarter's plan (the current one by default) into new tables; returns its reservations."""
+    out = out or new_work_dir(spark, "quarter-load")
+    load_plan(spark, root, out, quarter_id)
+    return conform(read_table(spark, out, "reservations"), RESERVATIONS)
 
-    def dim(kind: str, col: str, id_col: str) -> DataFrame:
-        return dims.where(F.col("dim") == kind).select(F.col("name").alias(col), F.col("id").alias(id_col))
 
-    rows = pl.complete_rows(classified).join(ids.select("source_file", "row_no", "id"), ["source_file", "row_no"])
-    return (
-        rows.join(F.broadcast(dim("tribe", "tribe", "tribe_id")), "tribe", "left")
-        .join(F.broadcast(dim("app", "app", "app_id")), "app", "left")
-        .join(dim("resource", "resource", "resource_id"), "resource", "left")
-        .select("id", "quarter_id", "tribe_id", "app_id", F.col("tribe").alias("tribe_name"),
-                F.col("app").alias("app_name"), "resource_id", F.col("resource").alias("resource_name"),
-                "role", "assign_type", "reserved_sprints")
-    )
+def load_report(spark: SparkSession, root: str, quarter_id: int | None = None) -> DataFrame:
+    """How many rows of a quarter's plan (the current one by default) a load takes, and why it rejects others."""
+    t = Tables(spark, root)
+    q = _quarter(t, quarter_id)
+    return conform(pl.load_outcomes(pl.clean_plan(t.plan_rows.where(F.col("quarter_id") == F.lit(q))), q), LOAD_REPORT)
+
 
+def split_people(spark: SparkSession, root: str) -> DataFrame:
+    """People whom a plan names in different case, with the sprints reserved for them under all spellings."""
+    return conform(pl.people_by_spelling(_deduped(Tables(spark, root))), SPLIT_PEOPLE)
 
-def load_quarter_plan(spark: SparkSession, root: str, quarter_id: int | None = None) -> DataFrame:
-    """The new reservations a load of one quarter's plan produces (the current quarter by default).
 
-    ``sprintbook.plans.load.load_plan`` runs the full load and writes every table.
-    """
+def snapshot_quarter_history(spark: SparkSession, root: str, quarter_id: int | None = None, history: str | None = None) -> DataFrame:
+    """Archive the working tables under one quarter (the current one by default); returns the booking history."""
     t = Tables(spark, root)
-    return conform(quarter_reservations(t.plan_rows, _quarter(t, quarter_id)), RESERVATIONS)
+    history = history or new_work_dir(spark, "history")
+    archive_quarter(t, history, _quarter(t, quarter_id))
+    return conform(read_history(spark, history, "bookings"), HISTORY)
 
 
-def history_snapshot(bookings: DataFrame, history: DataFrame, quarter_id: int) -> DataFrame:
-    """Booking history with quarter ``quarter_id``'s slice replaced by a copy of all working bookings."""
-    kept = history.where(F.col("quarter_id") != F.lit(quarter_id))
-    snap = bookings.select(F.lit(quarter_id).cast("int").alias("quarter_id"), F.col("id").alias("orig_id"),
-                           *[c for c in HISTORY_COLUMNS if c not in ("quarter_id", "orig_id")])
-    return kept.select(*HISTORY_COLUMNS).unionByName(snap)
+def booking_history_slices(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, bookings, repeats and conflicting copies in each archived quarter."""
+    return conform(history_slices(Tables(spark, root).booking_history), HISTORY_SLICES)
 
 
-def snapshot_quarter_history(spark: SparkSession, root: str, quarter_id: int | None = None) -> DataFrame:
-    """The booking history after snapshotting the working bookings under one quarter."""
+def forecast_role_capacity(spark: SparkSession, root: str) -> DataFrame:
+    """Sprints likely to be booked next quarter, and people available, for each role."""
     t = Tables(spark, root)
-    return conform(history_snapshot(t.bookings, t.booking_history, _quarter(t, quarter_id)), HISTORY)
+    return conform(role_forecast(t.booking_history, t.bookings, t.resources, cat.current_quarter_id(t.quarters)), ROLE_FORECAST)

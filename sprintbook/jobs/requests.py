@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sprintbook.jobs._schema import conform
 from sprintbook.operators import admission as adm
 from sprintbook.operators import requests as rq
+from sprintbook.operators.alternatives import suggest_alternatives as alternatives
+from sprintbook.plans import replay as ranges
 from sprintbook.session import new_work_dir
 from sprintbook.tables import Tables
 
@@ -29,6 +31,7 @@ LATE_REQUEST_REPORT = ("seq bigint, ts timestamp_ntz, quarter_id int, prior_max_
                        "lag_seconds bigint, outside_quarter boolean")
 APPROX_REQUEST_REACH = "quarter_id int, kind string, n_requests bigint, distinct_targets double"
 APPROX_DEMAND_QUANTILES = "quarter_id int, resources bigint, p50 bigint, p90 bigint, p99 bigint, max_count bigint"
+SUGGEST_ALTERNATIVES = "seq bigint, rank int, reservation_id bigint, resource_id bigint, resource_name string, quota_left int"
 REJECTION_HOTSPOTS = "quarter_id int, rank int, resource_id bigint, rejected bigint, conflicts bigint, over_caps bigint"
 
 
@@ -70,6 +73,23 @@ def replay_request_log(spark: SparkSession, root: str) -> DataFrame:
     return conform(_replay(spark, root).decisions, DECISIONS)
 
 
+def replay_in_ranges(spark: SparkSession, root: str, n_ranges: int = 4) -> DataFrame:
+    """The decisions of ``replay_request_log``, reached range by range, each with its bookings written."""
+    t = Tables(spark, root)
+    decisions, _ = ranges.replay_in_ranges(spark, t.booking_requests, t.reservations, t.resources, t.tribes, t.bookings,
+                                           new_work_dir(spark, "ranges"), n_ranges)
+    return conform(decisions, DECISIONS)
+
+
+def suggest_alternatives(spark: SparkSession, root: str) -> DataFrame:
+    """Other people for every add that the replay refused, judged against the bookings it leaves."""
+    t = Tables(spark, root)
+    replay = _replay(spark, root)
+    refused = replay.decisions.where("kind = 'add' and status in ('conflict', 'over_cap')").select("seq")
+    wanted = adm.prepared_requests(t.booking_requests).select("seq", "reservation_id", "want")
+    return conform(alternatives(refused.join(wanted, "seq"), t.reservations, t.resources, replay.bookings), SUGGEST_ALTERNATIVES)
+
+
 def replayed_bookings(spark: SparkSession, root: str) -> DataFrame:
     """The bookings table after the whole log."""
     return conform(_replay(spark, root).bookings, BOOKINGS)

@@ -16,13 +16,14 @@ from sprintbook.operators.admission import id_base_of, replay
 
 
 def seq_ranges(log: DataFrame, n_ranges: int) -> list[tuple[int, int]]:
-    """``n_ranges`` half-open ranges of equal width covering the log's ``seq`` values."""
-    bounds = log.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    if bounds["lo"] is None:
+    """Up to ``n_ranges`` half-open ranges covering the log's ``seq`` values, with about equally many in each."""
+    shares = [i / n_ranges for i in range(1, n_ranges)]
+    row = log.select("seq").distinct().agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
+                                           F.percentile_approx("seq", shares or [1.0]).alias("cuts")).first()
+    if row["lo"] is None:
         return []
-    lo, hi = int(bounds["lo"]), int(bounds["hi"]) + 1
-    width = max(1, -(-(hi - lo) // n_ranges))
-    return [(a, min(a + width, hi)) for a in range(lo, hi, width)]
+    ends = sorted({c + 1 for c in row["cuts"] if c < row["hi"]} | {row["hi"] + 1})
+    return list(zip([row["lo"], *ends], ends))
 
 
 def replay_log(spark: SparkSession, log: DataFrame, reservations: DataFrame, resources: DataFrame,

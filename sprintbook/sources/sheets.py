@@ -2,12 +2,17 @@
 
 A sheet's header names its columns in any order and case. Row numbers count the header
 as row 1 and are captured at the scan, because later rules keep the first row of a group.
+Spark lists the files and deals them to tasks; a task parses one file at a time.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintbook.functions.text import strip_ws
@@ -56,51 +61,6 @@ def conform_plan_headers(headers: DataFrame) -> DataFrame:
                         mapped_cols.alias("mapped"))
 
 
-def read_plan_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """All-text plan rows from every CSV file below ``folder``, tagged with file and row number.
-
-    Files are parsed by Spark's CSV reader without a header, so each file may order its
-    columns differently; the first record of a file is its header and maps positions to plan
-    columns. Records keep their text byte for byte; an empty unquoted cell is NULL. A file
-    missing a required column stops the job before any row is read.
-    """
-    # Wide enough for every line, and for headers with line breaks inside quoted cells.
-    text = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=False)
-    commas = text.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(","))))).first()[0] or 0
-    max_columns = max(4 * commas + 1, len(REQUIRED))
-    raw = (spark.read.option("header", False).option("multiLine", True).option("recursiveFileLookup", True)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("escape", '"').option("mode", "PERMISSIVE")
-           .schema(", ".join(f"_c{i} string" for i in range(max_columns))).csv(folder))
-    tagged = raw.select(
-        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mono"), F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("cells"))
-    w = Window.partitionBy("_path").orderBy("_block", "_mono")
-    numbered = tagged.withColumn("row_no", F.row_number().over(w).cast("long"))
-    prefix = folder.rstrip("/") + "/"
-    rel = F.regexp_replace(_decoded(F.col("_path")), r"^.*?" + _regex_escape(_strip_scheme(prefix)), "")
-    numbered = numbered.withColumn("source_file", rel)
-
-    headers = numbered.where(F.col("row_no") == 1).select(
-        "source_file", F.posexplode("cells").alias("position", "header")).where(F.col("header").isNotNull())
-    check = conform_plan_headers(headers)
-    bad = check.where(~F.col("ok")).select("source_file", "missing").limit(20).collect()
-    if bad:
-        details = "; ".join(f"{r['source_file']}: {', '.join(r['missing'])}" for r in bad)
-        raise ValueError(f"plan sheets miss required columns: {details}")
-    positions = headers.withColumn("column", header_column(F.col("header"))).where(F.col("column").isin(*PLAN_COLUMNS)) \
-        .groupBy("source_file").pivot("column", PLAN_COLUMNS).agg(F.min("position"))
-    rows = numbered.where(F.col("row_no") > 1).join(positions, "source_file")
-    return rows.select(
-        "source_file", "row_no",
-        *[F.element_at(F.col("cells"), F.col(c) + 1).alias(c) for c in PLAN_COLUMNS])
-
-
-def _decoded(path: Column) -> Column:
-    """A file path as written; Spark gives it percent-encoded."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
 def _strip_scheme(path: str) -> str:
     for scheme in ("file://", "file:"):
         if path.startswith(scheme):
@@ -114,51 +74,87 @@ def _regex_escape(text: str) -> str:
     return re.escape(text)
 
 
-def _parse_workbooks(batches):
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["source_file"], pdf["content"]):
-            try:
-                rows = read_first_sheet(bytes(content))
-                if not rows:
-                    raise ValueError("empty worksheet")
-                header = rows[0]
-                index: dict[str, int] = {}
-                for pos, name in enumerate(header):
-                    column = HEADER_NAMES.get((name or "").strip().lower())
-                    if column and column not in index:
-                        index[column] = pos
-                missing = [c for c in REQUIRED if c not in index]
-                if missing:
-                    raise ValueError("missing columns: " + ", ".join(missing))
-                for n, cells in enumerate(rows[1:], start=2):
-                    rec = {"source_file": path, "row_no": n, "error": None}
-                    for column in PLAN_COLUMNS:
-                        p = index[column]
-                        rec[column] = cells[p] if p < len(cells) else None
-                    out.append(rec)
-            except Exception as exc:
-                out.append({"source_file": path, "row_no": None, "tribe": None, "app": None, "role": None,
-                            "resource": None, "reserved_sprints": None,
-                            "error": f"{type(exc).__name__}: {exc}" or "unreadable workbook"})
-        frame = pd.DataFrame(out, columns=["source_file", "row_no", *PLAN_COLUMNS, "error"])
-        frame["row_no"] = frame["row_no"].astype("Int64")
-        yield frame
+def _records(kind: str, content: bytes) -> Iterator[list[str | None]]:
+    """The rows of a sheet, blank ones included; a line break in a quoted cell doesn't begin a new row."""
+    if kind == "xlsx":
+        yield from read_first_sheet(content)
+        return
+    csv.field_size_limit(1 << 31)
+    for cells in csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")):
+        yield [x or None for x in cells]
+
+
+def _plan_positions(header: list[str | None]) -> dict[str, int]:
+    """Where each plan column stands; the first of equal headers counts."""
+    index: dict[str, int] = {}
+    for at, name in enumerate(header):
+        column = HEADER_NAMES.get((name or "").strip().lower())
+        if column:
+            index.setdefault(column, at)
+    missing = [c for c in REQUIRED if c not in index]
+    if missing:
+        raise ValueError("missing columns: " + ", ".join(missing))
+    return index
+
+
+def _parser(rows: bool):
+    """Parses files to plan rows, or only their headers; a file that can't be read gives a row with the error."""
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for files in batches:
+            for path, kind, content in zip(files["source_file"], files["kind"], files["content"]):
+                out = []
+                try:
+                    records = _records(kind, bytes(content))
+                    header = next(records, None)
+                    if header is None:
+                        raise ValueError("empty sheet")
+                    at = _plan_positions(header)
+                    for row_no, cells in enumerate(records if rows else (), 2):
+                        if cells:
+                            out.append((path, row_no, *(cells[at[c]] if at[c] < len(cells) else None for c in PLAN_COLUMNS), None))
+                except Exception as error:  # whatever is wrong with one upload must not stop the others
+                    out = [(path, None, *[None] * len(PLAN_COLUMNS), f"{type(error).__name__}: {error}")]
+                frame = pd.DataFrame(out, columns=["source_file", "row_no", *PLAN_COLUMNS, "error"])
+                yield frame.astype({"row_no": "Int64"})
+
+    return parse
+
+
+def _sheet_files(spark: SparkSession, folder: str, glob: str, kind: Column) -> DataFrame:
+    from sprintbook.shipping import ship_task_code
 
+    ship_task_code()
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(folder)
+    name = F.regexp_replace("path", r"^.*?" + _regex_escape(_strip_scheme(folder.rstrip("/") + "/")), "")
+    return files.select(name.alias("source_file"), kind.alias("kind"), "content")
 
-def read_plan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """Rows of the first worksheet of every workbook below ``folder``; an unreadable file gives an error row.
 
-    Files are read as binary by Spark and parsed one per record inside tasks.
+def _complete(files: DataFrame) -> DataFrame:
+    """Rows of all files; raises before any row is read if a file can't be used."""
+    bad = files.mapInPandas(_parser(False), SHEET_SCHEMA).select("source_file", "error").limit(20).collect()
+    if bad:
+        raise ValueError("plan sheets can't be read: " + "; ".join(f"{r['source_file']}: {r['error']}" for r in bad))
+    return files.mapInPandas(_parser(True), SHEET_SCHEMA)
+
+
+def read_plan_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """All-text plan rows from every file below ``folder``, read as CSV, tagged with file and row number.
+
+    Cells keep their text; an empty one is NULL. Blank lines give no row but count in ``row_no``. A
+    file without a required column stops the job before any row is read.
     """
-    from sprintbook.shipping import ship_task_code
+    return _complete(_sheet_files(spark, folder, "*", F.lit("csv"))).drop("error")
 
-    ship_task_code()
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-             .load(folder))
-    prefix = _strip_scheme(folder.rstrip("/") + "/")
-    named = files.select(F.regexp_replace("path", r"^.*?" + _regex_escape(prefix), "").alias("source_file"), "content")
-    return named.mapInPandas(_parse_workbooks, SHEET_SCHEMA)
+
+def read_plan_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of all CSV files and workbooks below ``folder``, as ``read_plan_csv`` gives them."""
+    kind = F.when(F.lower("path").endswith(".csv"), "csv").otherwise("xlsx")
+    return _complete(_sheet_files(spark, folder, "*.{csv,CSV,xlsx,XLSX}", kind)).drop("error")
+
+
+def read_plan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """Rows of the first worksheet of every workbook below ``folder``; an unreadable file gives an error row."""
+    return _sheet_files(spark, folder, glob, F.lit("xlsx")).mapInPandas(_parser(True), SHEET_SCHEMA)
 
 
 # Reference SQL (DuckDB) for tests: reading the plan sheets back gives plan_rows' own values,
