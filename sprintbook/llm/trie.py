@@ -25,7 +25,11 @@ BAND = 16
 _PIECE = 1000
 #: A parent with more than this share of all nodes as children counts as wide; fewer than 1000 can be.
 _WIDE = 1000
-_ROOT = F.struct(F.lit(0).cast("bigint").alias("a"), F.lit(0).cast("bigint").alias("b"))
+
+
+def _root() -> Column:
+    """The node of no turns at all."""
+    return F.struct(F.lit(0).cast("bigint").alias("a"), F.lit(0).cast("bigint").alias("b"))
 
 
 def _mixed(*values: Column) -> Column:
@@ -159,7 +163,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, band:
         F.min("conv_id").alias("conv_id"), F.max("depth").alias("depth"), F.count("*").alias("n_convs"), F.max("chars").alias("chars"),
         F.count_if("last").alias("ends"), F.any_value("trail").alias("trail"))
     root = members.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.count_if(F.col("speaks").isNull()).alias("ends")).where("n_convs > 0").select(
-        _ROOT.alias("node"), "conv_id", F.lit(0).cast("bigint").alias("depth"), "n_convs", F.lit(0).cast("bigint").alias("chars"), "ends",
+        _root().alias("node"), "conv_id", F.lit(0).cast("bigint").alias("depth"), "n_convs", F.lit(0).cast("bigint").alias("chars"), "ends",
         F.array().cast(found.schema["trail"].dataType).alias("trail"))
     nodes = staged(found.unionByName(root).withColumn("leaves", (F.col("ends") == F.col("n_convs")).cast("bigint")).withColumn(
         "saved", (F.col("n_convs") - 1) * F.col("chars")), "nodes")
@@ -168,7 +172,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, band:
     totals = _subtrees(nodes.select("node", "depth", "trail", "leaves", "saved"), paths, deepest, band)
     parent = F.element_at("trail", -1)
     children = nodes.where("depth > 0").groupBy(parent.alias("above")).agg(F.count("*").alias("n_children"))
-    digests = _member_digests(paths.where("last").select("node", "conv_id").unionByName(silent.select(_ROOT.alias("node"), "conv_id")))
+    digests = _member_digests(paths.where("last").select("node", "conv_id").unionByName(silent.select(_root().alias("node"), "conv_id")))
     full = staged(
         nodes.select("node", "conv_id", "depth", "n_convs", F.when(F.col("depth") > 0, parent).alias("parent"))
         .join(children, F.col("node") == F.col("above"), "left").drop("above")
