@@ -109,7 +109,7 @@ def without_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "
             ids = batch.column(0).to_numpy()
             for start, _, data, bounds in slices(batch.column(1)):
                 row, first, count, lead, whole = runs(data, bounds, width)
-                part = _part(lead, parts)
+                part = _part(mix(lead), parts)  # chosen hashes are small ones, so their high bits tell little
                 order = np.argsort(part, kind="stable")
                 yield _batch(_packed(part[order], parts, lead[order], whole[order], ids[row + start][order], first[order].astype(np.int32), count[order].astype(np.int32)),
                              ["part", "leads", "wholes", "rows", "firsts", "counts"])
