@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintbook.llm.cluster import ship, staged
+from sprintbook.llm.cluster import buckets, ship, staged
 from sprintbook.session import new_work_dir
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
@@ -216,9 +216,10 @@ def read_archives(paths: DataFrame) -> DataFrame:
                     found.append(parse(file.read(length)))
                 yield pa.RecordBatch.from_pylist(found, schema)
 
-    spread = F.floor(F.col("start") / (32 << 20))
+    # The index rows are few, but each stands for a record to read, so their number of parts is fixed.
+    spread = F.floor(F.col("start") / (4 << 20))
     return (paths.select("path").mapInArrow(entries, "path string, start bigint, length bigint")
-            .repartition("path", spread).sortWithinPartitions("path", "start").mapInArrow(records, RECORD))
+            .repartition(buckets(paths.sparkSession), "path", spread).sortWithinPartitions("path", "start").mapInArrow(records, RECORD))
 
 
 def archived(pages: DataFrame) -> DataFrame:
