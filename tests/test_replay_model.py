@@ -12,7 +12,10 @@ import pandas as pd
 
 from sprintbook.jobs import requests
 
-TRUE_WORDS = {"1", "true", "t", "yes", "y"}
+#: Every way in which the request log writes a flag, as JSON, and every booking type in the tables: what each must mean.
+FLAGS = {"true": True, "1": True, '"True"': True, '" YES "': True, '"yes"': True, '"y"': True, '"t"': True,
+         "false": False, "0": False, "null": False, '""': False, '"no"': False, '"n"': False, '"false"': False, '"0"': False}
+TYPES = {"Dedicated": "Dedicated", "Shared": "Shared", "": "Shared", None: "Shared"}
 
 
 def _none(v):
@@ -25,16 +28,6 @@ def _none(v):
     return v
 
 
-def _flag(v):
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return v != 0
-    if isinstance(v, str):
-        return v.strip().lower() in TRUE_WORDS
-    return False
-
-
 def _item(v):
     if isinstance(v, bool):
         return int(v)
@@ -114,7 +107,7 @@ def model(root):
                 continue
             name, role = res.loc[r.resource_id, "name"], _none(res.loc[r.resource_id, "role"])
             tribe = _none(r.tribe_name)
-            typ = (_none(r.assign_type) or "Shared").strip() or "Shared"
+            typ = TYPES[_none(r.assign_type)]
             cap = latest.get((q, r.resource_id, tribe), 0)
             cap = max(cap, 6) if typ == "Dedicated" else cap
             scope = [i for i, x in rows.items() if x["q"] == q and x["res"] == name and role is not None
@@ -153,7 +146,7 @@ def model(root):
                 continue
             r = cands.iloc[0]
             name = res.loc[rid, "name"]
-            want = _mask([i for i in range(1, 7) if _flag(body.get(f"s{i}", False))])
+            want = _mask([i for i in range(1, 7) if FLAGS[json.dumps(body.get(f"s{i}", False))]])
             scope = [i for i, x in rows.items() if x["q"] == q and x["res"] == name]
             mine = sorted(i for i in scope if rows[i]["tribe"] == tribe)
             target = mine[0] if mine else None
@@ -182,7 +175,7 @@ def model(root):
             for i in range(1, 7):
                 if f"s{i}" in body:
                     bit = 1 << (i - 1)
-                    want = (want | bit) if _flag(body[f"s{i}"]) else (want & ~bit)
+                    want = (want | bit) if FLAGS[json.dumps(body[f"s{i}"])] else (want & ~bit)
             if want == row["mask"]:
                 out[seq] = ("unchanged", req.target_id, None, None, _bits(want))
                 continue
@@ -190,7 +183,7 @@ def model(root):
             for x in rows.values():
                 if x["q"] == q and x["res"] == row["res"] and x["tribe"] is not None and x["tribe"] != row["tribe"]:
                     others |= x["mask"]
-            typ = (row["type"] or "Shared").strip() or "Shared"
+            typ = TYPES[_none(row["type"])]
             cap = edit_cap.get((q, row["res"], row["tribe"]), 0)
             cap = max(cap, 6) if typ == "Dedicated" else cap
             if want & others:
