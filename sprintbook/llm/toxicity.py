@@ -24,6 +24,8 @@ from sprintbook.llm.cluster import ship
 
 #: Labelled texts that a model is fitted on at most, chosen by a hash of their id.
 MOST_LABELLED = 20_000
+#: Terms that a lexicon holds at most, the most telling first.
+MOST_TERMS = 256
 #: Least log-likelihood ratio of a term; chance alone reaches it about once in a million.
 LEAST_EVIDENCE = 25.0
 #: Words on either side of a match that decide whether it is quoted.
@@ -234,7 +236,7 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     scored = sorted(((ratio(n, rest.get(x, 0)), len(x), x) for x, n in often.items()), key=lambda r: (-r[0], -r[1], r[2]))
     terms: list[str] = []
     for value, _, term in scored:
-        if value < LEAST_EVIDENCE:
+        if value < LEAST_EVIDENCE or len(terms) == MOST_TERMS:
             break
         stem = term.rstrip("*")
         if not any(stem.startswith(x.rstrip("*")) or x.startswith(stem) for x in terms):
