@@ -468,7 +468,7 @@ routed AS (
   LEFT JOIN bookings bk ON n.kind = 'edit' AND bk.id = n.booking_id AND bk.quarter_id = n.quarter_id
   LEFT JOIN resources se ON n.kind = 'edit' AND se.id = n.resource_id),
 req AS (SELECT r.*, row_number() OVER (PARTITION BY r.quarter_id, r.resource_name ORDER BY r.seq) AS rn,
-               coalesce(e.caps, MAP {{}}) AS caps, (SELECT max(id) + 1 FROM bookings) AS base
+               coalesce(e.caps, MAP {{}}) AS caps, (SELECT coalesce(max(id), 0) + 1 FROM bookings) AS base
         FROM routed r LEFT JOIN ecap e ON e.quarter_id = r.quarter_id AND e.res_name = r.resource_name
         WHERE r.valid AND r.resource_name IS NOT NULL),
 init AS (SELECT quarter_id, resource_name,

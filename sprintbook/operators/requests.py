@@ -364,7 +364,7 @@ SELECT b.id, b.quarter_id, b.tribe_name, b.app_name, b.resource_name, b.role,
        b.edited, CASE WHEN t.id IS NOT NULL THEN t.last_ts ELSE b.updated_at END AS updated_at
 FROM bookings b LEFT JOIN t ON t.id = b.id
 UNION ALL
-SELECT (SELECT max(id) + 1 FROM bookings) + i.first_seq, i.quarter_id, i.tribe_name, i.first_app, i.resource_name,
+SELECT (SELECT coalesce(max(id), 0) + 1 FROM bookings) + i.first_seq, i.quarter_id, i.tribe_name, i.first_app, i.resource_name,
        i.role, i.first_type, {", ".join(f"i.in_mask & {1 << (i - 1)} <> 0" for i in range(1, 7))}, false, i.last_ts
 FROM inc i
 WHERE NOT EXISTS (SELECT 1 FROM firsts f WHERE f.quarter_id = i.quarter_id AND f.tribe_name = i.tribe_name

@@ -8,8 +8,8 @@ operator's initial state. The rules are ``ResourceLedger``'s, the same as the ba
 log in ``seq`` order gives the batch decisions. A delivery whose ``seq`` is at or below the
 key's last decided ``seq`` (a repeat, or a straggler) is marked ``late`` and changes nothing.
 
-One query and one checkpoint belong to one plan load: a load empties bookings and renumbers
-ids, so a new load starts a new query, which also bounds the state without a watermark.
+One query and one checkpoint belong to one plan load (``sprintbook.streaming.loads``), which also
+bounds the state without a watermark.
 """
 
 from __future__ import annotations
@@ -39,6 +39,11 @@ DECISION_STREAM = (
     "sprints_mask int, dedicated boolean, id long, tribe_name string, app_name string, resource_name string, "
     "role string, assignment_type string, mask int, edited boolean, updated_at timestamp_ntz"
 )
+BOOKING_VERSIONS = (
+    "seq long, id long, quarter_id int, tribe_name string, app_name string, resource_name string, role string, "
+    "assignment_type string, s1 boolean, s2 boolean, s3 boolean, s4 boolean, s5 boolean, s6 boolean, edited boolean, "
+    "updated_at timestamp_ntz"
+)
 _DECISION_FIELDS = [f.strip().split(" ")[0] for f in DECISION_STREAM.split(",")]
 ACCEPTED = ("created", "updated")
 
@@ -213,17 +218,6 @@ def decision_stream(requests_stream: DataFrame, lookups: dict[str, DataFrame], i
         outputMode="Append", timeMode="None", initialState=lookups["seeds"].groupBy(*K))
 
 
-def load_checkpoint(base: str, quarters: DataFrame, bookings: DataFrame) -> str:
-    """A checkpoint folder named for the current plan load (current quarter and top booking id).
-
-    A new load empties bookings and renumbers ids, so it gets a new query and checkpoint.
-    """
-    from sprintbook.operators.admission import id_base_of
-    from sprintbook.operators.catalog import current_quarter_id
-
-    return f"{base.rstrip('/')}/load-q{current_quarter_id(quarters)}-b{id_base_of(bookings)}"
-
-
 def decisions_view(decisions: DataFrame) -> DataFrame:
     """Decision records in the batch replay's shape, plus ``late`` rows."""
     return decisions.select(
@@ -232,16 +226,25 @@ def decisions_view(decisions: DataFrame) -> DataFrame:
         mask_to_array(F.col("sprints_mask")).alias("sprints"))
 
 
-def booking_view(bookings: DataFrame, decision_log: DataFrame) -> DataFrame:
-    """Current bookings: per id, the row of the latest accepted decision, else the starting row."""
-    accepted = decision_log.where(F.col("status").isin(*ACCEPTED)).select(
+def booking_versions(decision_log: DataFrame) -> DataFrame:
+    """The booking row that each accepted decision wrote, with the decision's ``seq``."""
+    return decision_log.where(F.col("status").isin(*ACCEPTED)).select(
         "seq", "id", "quarter_id", "tribe_name", "app_name", "resource_name", "role", "assignment_type",
         *mask_to_flags(F.col("mask")), "edited", "updated_at")
-    latest = accepted.groupBy("id").agg(F.max_by(F.struct(*BOOKING_COLUMNS), F.col("seq")).alias("r")).select("r.*")
+
+
+def latest_bookings(bookings: DataFrame, versions: DataFrame) -> DataFrame:
+    """Current bookings: per id, the row written last, else the starting row."""
+    latest = versions.groupBy("id").agg(F.max_by(F.struct(*BOOKING_COLUMNS), F.col("seq")).alias("r")).select("r.*")
     kept = bookings.join(latest.select("id"), "id", "left_anti")
     return kept.select(*BOOKING_COLUMNS).unionByName(latest.select(*BOOKING_COLUMNS))
 
 
+def booking_view(bookings: DataFrame, decision_log: DataFrame) -> DataFrame:
+    """Current bookings from the decisions themselves."""
+    return latest_bookings(bookings, booking_versions(decision_log))
+
+
 def request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                    max_files_per_trigger: int = 1) -> DataFrame:
     """The request log read as a stream of Parquet files in ``folder`` with its fixed schema.
@@ -262,12 +265,15 @@ def deliver_in_order(log: DataFrame, inbox: str, rows_per_file: int = 1_000_000)
     """
     size = log.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("low"), F.max("seq").alias("high")).first()
     files = max(1, -(-size["n"] // rows_per_file))
-    low = size["low"] or 0
-    width = -(-((size["high"] or 0) - low + 1) // files)
-    for k in range(files):
-        first = low + k * width
-        part = log.where((F.col("seq") >= first) & (F.col("seq") < first + width))
-        part.repartition(1).sortWithinPartitions("seq").write.mode("append").parquet(inbox)
+    if files == 1:
+        log.repartition(1).sortWithinPartitions("seq").write.mode("append").parquet(inbox)
+        return
+    width = -(-(size["high"] - size["low"] + 1) // files)
+    sliced, slices = log.withColumn("slice", F.floor((F.col("seq") - size["low"]) / width).cast("int")), f"{inbox.rstrip('/')}-slices/{uuid.uuid4().hex[:12]}"
+    sliced.repartitionByRange(files, "slice").sortWithinPartitions("slice", "seq").write.partitionBy("slice").parquet(slices)
+    stored = log.sparkSession.read.schema(sliced.schema).parquet(slices)
+    for k in range(files):  # reads its own slice only
+        stored.where(F.col("slice") == k).drop("slice").repartition(1).sortWithinPartitions("seq").write.mode("append").parquet(inbox)
 
 
 def run_admission(spark: SparkSession, requests_folder: str, requests_glob: str, reservations: DataFrame,
@@ -316,5 +322,3 @@ def read_counts(spark: SparkSession, sink_table: str) -> DataFrame:
     """Totals from the per-batch count table; a batch written twice counts once."""
     per_batch = spark.read.parquet(sink_table).dropDuplicates(["batch_id", "quarter_id", "kind", "status"])
     return per_batch.groupBy("quarter_id", "kind", "status").agg(F.sum("n").cast("long").alias("n"))
-
-
