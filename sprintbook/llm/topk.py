@@ -4,6 +4,10 @@ Vectors are grouped by length, the longest first. For a group and a query, the q
 result so far and the lengths give the cosine that a vector must reach. A high cosine lets
 one coordinate rule out most vectors; otherwise lengths alone do. What is left is verified
 by its exact product.
+
+Queries are first compared with the longest vectors, then written to the shared folder with
+their worst result. Each task holds some vectors at a time and reads the queries block by block,
+so no task and not the driver ever holds all queries.
 """
 
 from __future__ import annotations
@@ -12,14 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sprintbook.llm.cluster import buckets, ship
+from sprintbook.llm.cluster import buckets, opened, ship, staged
 
-#: Components of the queries that are compared with all vectors in one pass.
-PASS_VALUES = 1 << 20
-#: Vectors in one length group.
+#: Components of the vectors that a task holds while it reads all queries once.
+HELD_VALUES = 1 << 22
+#: Vectors in one length group, and queries in one block.
 GROUP_ROWS = 2048
 #: From this local cosine on, a coordinate rules out more vectors than it costs to test.
 STEEP = 0.6
@@ -81,6 +86,26 @@ class Best:
             self.worst[q] = scores[best[-1]]
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, vectors and worst results so far, in groups whose vectors have equally many components."""
+    for batch in batches:
+        sizes = batch.column("v").value_lengths().to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(sizes)]
+        for low, high in zip(edges, edges[1:]):
+            for at in range(low, high, GROUP_ROWS):
+                part = batch.slice(at, min(GROUP_ROWS, high - at))
+                yield (part.column("id").to_numpy(), part.column("v").flatten().to_numpy().reshape(part.num_rows, sizes[low]),
+                       part.column("worst").to_numpy())
+
+
+def _stored(files: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The groups of a staged table, read inside a task."""
+    for path in files:
+        store, name = opened(path)
+        with store.open_input_file(name) as file:
+            yield from _groups(pq.ParquetFile(file).iter_batches(GROUP_ROWS))
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int, key: str = "vec_id", vector: str = "embedding", scale: int = 256) -> DataFrame:
     """The ``k`` largest inner products of each query with every other vector.
 
@@ -88,51 +113,54 @@ def nearest(vectors: DataFrame, queries: Column, k: int, key: str = "vec_id", ve
     numbers first, see ``whole_numbers``. Returns (query_id, rank int, vec_id, score bigint); ties
     go to the smaller id. Vectors that are null or hold null or non-finite components, and rows
     without id, take no part. Only vectors with equally many components are compared. A
-    repeated query is answered once; repeated vectors are results of their own. Queries are
-    taken in blocks of bounded size, each compared with all vectors in one pass.
+    repeated query is answered once, by its smallest vector; repeated vectors are results of their own.
     """
     ship()
-    spark = vectors.sparkSession
     rows = vectors.where(F.col(key).isNotNull()).select(
         F.col(key).cast("bigint").alias("id"), whole_numbers(F.col(vector), scale).alias("v"), F.coalesce(queries, F.lit(False)).alias("asks")).where("v is not null")
-    rows = rows.withColumn("size", F.size("v")).withColumn("length", F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)))
-    asked = rows.where("asks").groupBy("size").agg(F.count("*").alias("n")).collect()
-    answers = []
-    for size, n in asked:
-        same = rows.where(F.col("size") == size)
-        ordered = same.repartitionByRange(buckets(spark), F.desc("length"), "id").sortWithinPartitions(F.desc("length"), "id").select("id", "v")
-        longest = same.orderBy(F.desc("length"), "id").select("id", "v").limit(GROUP_ROWS).collect()
-        blocks = -(-n * max(size, 1) // PASS_VALUES)
-        for block in range(blocks):
-            part = same.where("asks").where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).select("id", "v").collect()
-            part = {x["id"]: x["v"] for x in part}
-            if part:
-                answers.append(ordered.mapInArrow(_searcher(spark, part, longest, size, k), "query_id bigint, vec_id bigint, score bigint"))
-    if not answers:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    found = answers[0]
-    for more in answers[1:]:
-        found = found.unionAll(more)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
+    rows = rows.withColumns({"size": F.size("v"), "length": F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)), "worst": F.lit(float("-inf"))})
+    by_length = [F.col("size"), F.desc("length"), F.col("id")]
+    held = ["id", "v", "worst"]
 
-def _searcher(spark, part: dict, longest: list, size: int, k: int):
-    ids = np.array(list(part), np.int64)
-    asked = np.array(list(part.values()), float).reshape(len(part), size)
-    first = Best(ids, asked, k)
-    first.scan(np.array([x["id"] for x in longest], np.int64), np.array([x["v"] for x in longest], float).reshape(-1, size))
-    sent = spark.sparkContext.broadcast((ids, asked, first.worst))
+    place = F.row_number().over(Window.partitionBy("size").orderBy(F.desc("length"), "id"))
+    longest = staged(rows.withColumn("place", place).where(F.col("place") <= GROUP_ROWS).select(*held), "longest").inputFiles()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, asked, worst = sent.value
-        best = Best(ids, asked, k)
-        best.worst = worst.copy()
+    def against_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, GROUP_ROWS):
-                group = batch.slice(at, GROUP_ROWS)
-                best.scan(group.column(0).to_numpy(), group.column(1).flatten().to_numpy().reshape(group.num_rows, size))
-        owner = np.repeat(ids, [len(x) for x, _ in best.found])
-        yield pa.record_batch([pa.array(owner), *(pa.array(np.concatenate([x[i] for x in best.found])) for i in (0, 1))], names=["query_id", "vec_id", "score"])
-
-    return run
+            for ids, asked, _ in _groups([batch]):
+                best = Best(ids, asked, k)
+                for others, group, _ in _stored(longest):
+                    if group.shape[1] == asked.shape[1]:
+                        best.scan(others, group)
+                values = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * asked.shape[1], pa.int32()), pa.array(asked.ravel()))
+                yield pa.record_batch([pa.array(ids), values, pa.array(best.worst)], names=held)
+
+    asked = rows.where("asks").groupBy("id").agg(F.min("v").alias("v")).withColumns({"size": F.size("v"), "worst": F.lit(float("-inf"))})
+    blocks = staged(asked.sortWithinPartitions("size").select(*held).mapInArrow(against_longest, "id bigint, v array<double>, worst double"), "queries").inputFiles()
+
+    def against_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some, values = [], 0
+        for group in _groups(batches):
+            some.append(group[:2])
+            values += group[1].size + len(group[0])
+            if values >= HELD_VALUES:
+                yield from answers(some)
+                some, values = [], 0
+        if some:
+            yield from answers(some)
+
+    def answers(some: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for ids, asked, worst in _stored(blocks):
+            best = Best(ids, asked, k)
+            best.worst = worst.copy()
+            for others, group in some:
+                if group.shape[1] == asked.shape[1]:
+                    best.scan(others, group)
+            owner = np.repeat(ids, [len(x) for x, _ in best.found])
+            if len(owner):
+                yield pa.record_batch([pa.array(owner), *(pa.array(np.concatenate([x[i] for x in best.found])) for i in (0, 1))], names=["query_id", "vec_id", "score"])
+
+    found = rows.repartitionByRange(buckets(vectors.sparkSession), *by_length).sortWithinPartitions(*by_length).select(*held).mapInArrow(
+        against_all, "query_id bigint, vec_id bigint, score bigint")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

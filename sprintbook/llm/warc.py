@@ -16,12 +16,11 @@ import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sprintbook.llm.cluster import buckets, ship, staged
+from sprintbook.llm.cluster import buckets, opened, ship, staged
 from sprintbook.session import new_work_dir
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
@@ -134,10 +133,6 @@ def members(file, size: int) -> dict[str, tuple[int, int]]:
     return out
 
 
-def _opened(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
-
-
 def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z", least_shared: int = LEAST_SHARED) -> DataFrame:
     """Write (page_id, url, html) to archives in ``folder``; returns their paths.
 
@@ -158,7 +153,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
         "page_id", "url", F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"), "size", "digest", "refers_to")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = _opened(folder)
+        store, base = opened(folder)
         store.create_dir(base, recursive=True)
         task, number, writer, stream, paths = TaskContext.get(), 0, None, None, []
         for batch in batches:
@@ -192,7 +187,7 @@ def read_archives(paths: DataFrame) -> DataFrame:
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                store, name = _opened(path)
+                store, name = opened(path)
                 with store.open_input_file(name) as file:
                     where = members(file, file.size())
                     file.seek(where[INDEX][0])
@@ -210,7 +205,7 @@ def read_archives(paths: DataFrame) -> DataFrame:
                 found = []
                 for name, start, length in zip(*(c.to_pylist() for c in batch.slice(at, 64).columns)):
                     if name != path:
-                        store, inner = _opened(name)
+                        store, inner = opened(name)
                         path, file = name, store.open_input_file(inner)
                     file.seek(start)
                     found.append(parse(file.read(length)))

@@ -191,7 +191,10 @@ def test_archives_index_any_url(spark, tmp_path):
     assert {r["page_id"]: r["url"] for r in got} == dict(enumerate(urls))
 
 
-def test_nearest_vectors(spark):
+@pytest.mark.parametrize("group, held", [(2048, 1 << 22), (7, 50)])
+def test_nearest_vectors(spark, monkeypatch, group, held):
+    monkeypatch.setattr(topk, "GROUP_ROWS", group)
+    monkeypatch.setattr(topk, "HELD_VALUES", held)
     rng = random.Random(5)
     rows = [(i, [float(rng.randint(-4, 4)) * (1 + i % 7) for _ in range(3)], "x") for i in range(120)] + [(120, None, "x"), (121, [1.0, None, 2.0], "x"), (122, [float("nan")] * 3, "x")]
     df = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, score string")
@@ -202,6 +205,8 @@ def test_nearest_vectors(spark):
         want += [(q, i + 1, k, -s) for i, (s, k) in enumerate(best)]
     assert _sorted(got) == _sorted(want)
     assert topk.nearest(df.where("false"), F.lit(True), 5).count() == 0
+    mixed = df.unionAll(spark.createDataFrame([(130, [2.0, 3.0], "x"), (131, [1.0, 1.0], "x"), (130, [2.0, 3.0], "x"), (140, [], "x")], df.schema))
+    assert _sorted(topk.nearest(mixed, F.col("vec_id") >= 130, 5, scale=1).collect()) == _sorted([(130, 1, 131, 5), (131, 1, 130, 5), (131, 2, 130, 5)])
 
 
 def test_toxicity_catches_misspelled_terms(spark):
