@@ -143,7 +143,9 @@ def approx_request_reach(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _request_resources(t: Tables) -> DataFrame:
-    req = rq.normalize_requests(rq.dedupe_request_log(t.booking_requests))
+    # Repeated deliveries are equal, so they can go after the bodies have been read and dropped.
+    req = rq.normalize_requests(t.booking_requests).select(
+        "seq", "quarter_id", "kind", "reservation_id", "booking_id", "resource_id").distinct()
     return rq.request_resources(req, t.reservations, t.bookings, t.resources)
 
 

@@ -9,7 +9,6 @@ resource before they meet the reservations, which keeps the join inputs small.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sprintbook.functions.sprints import SPRINTS, mask_to_array, mask_to_vector, sprint_bit
@@ -107,11 +106,20 @@ def availability_json(report: DataFrame) -> DataFrame:
     return report.select(F.to_json(obj).alias("json"))
 
 
+def _with_sharers(reservations: DataFrame, sharers: Column) -> DataFrame:
+    """Each reservation with an aggregate over all reservations of its quarter and resource.
+
+    The aggregate is combined before the shuffle and joined back, so a resource with very many
+    reservations is never gathered in one task.
+    """
+    per = reservations.groupBy(F.col("quarter_id").alias("_q"), F.col("resource_id").alias("_r")).agg(sharers.alias("sharers"))
+    return reservations.join(per, F.col("quarter_id").eqNullSafe(F.col("_q")) & F.col("resource_id").eqNullSafe(F.col("_r")))
+
+
 def fair_share_cap(reservations: DataFrame) -> DataFrame:
     """Replace's cap per reservation: 6 when Dedicated, else 6 divided among the resource's tribes."""
-    w = Window.partitionBy("quarter_id", "resource_id")
-    n = F.greatest(F.size(F.collect_set("tribe_id").over(w)).cast("long"), F.lit(1).cast("long"))
-    return reservations.select(
+    n = F.greatest(F.col("sharers"), F.lit(1).cast("long"))
+    return _with_sharers(reservations, F.count_distinct("tribe_id")).select(
         "id", n.alias("n_tribes"),
         F.when(F.col("assign_type") == DEDICATED, F.lit(6))
         .otherwise(F.greatest(F.lit(1).cast("long"), F.floor(F.lit(6) / n).cast("long"))).cast("int").alias("cap"),
@@ -133,16 +141,10 @@ def latest_reservation_cap(reservations: DataFrame) -> DataFrame:
 
 def allowed_tribes(reservations: DataFrame) -> DataFrame:
     """Per reservation, the tribes that may share its resource: all when Shared, else its own."""
-    w = Window.partitionBy("quarter_id", "resource_id")
-    everyone = F.collect_set("tribe_name").over(w)
-    has_null = F.max(F.col("tribe_name").isNull().cast("int")).over(w) == 1
-    sorted_names = F.sort_array(everyone)
-    all_names = F.when(has_null, F.concat(sorted_names, F.array(F.lit(None).cast("string")))).otherwise(sorted_names)
-    return reservations.select(
-        "id",
-        F.when(F.col("assign_type") == SHARED, all_names)
-        .otherwise(F.array(F.col("tribe_name"))).alias("tribes"),
-    )
+    names = F.sort_array(F.collect_set("tribe_name"))
+    unnamed = F.when(F.bool_or(F.col("tribe_name").isNull()), F.array(F.lit(None).cast("string"))).otherwise(F.array().cast("array<string>"))
+    return _with_sharers(reservations, F.concat(names, unnamed)).select(
+        "id", F.when(F.col("assign_type") == SHARED, F.col("sharers")).otherwise(F.array(F.col("tribe_name"))).alias("tribes"))
 
 
 def sprint_board(reservations: DataFrame, resources: DataFrame, bookings: DataFrame) -> DataFrame:

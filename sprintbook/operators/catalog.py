@@ -8,8 +8,9 @@ broadcast it when its measured size allows).
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sprintbook.functions.sprints import flags_to_mask, sprint_label
@@ -202,82 +203,61 @@ def set_current_quarter(quarters: DataFrame, name: str, now: datetime) -> DataFr
         "id", "name", "label", (F.col("id") == F.col("chosen")).alias("is_current"), "created_at")
 
 
-def _count_dups(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose non-NULL key value occurs more than once."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return (
-        df.where(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
-        .agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("n"))
-    )
+def _by_key(df: DataFrame, keys: list[str], **counts) -> DataFrame:
+    """Per key value, how many rows repeat it (``dup``, 0 for a NULL or single one), and further ``counts``."""
+    whole = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("dup"), *[c.alias(name) for name, c in counts.items()])
+    return groups.withColumn("dup", F.when(whole & (F.col("dup") > 1), F.col("dup")).otherwise(0))
 
 
-def _rule(table: str, rule: str, n: DataFrame) -> DataFrame:
-    return n.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("n").cast("long"))
+def _rules(table: str, rows: DataFrame, **counts) -> DataFrame:
+    """One output row per rule, all counted in one pass over ``rows``."""
+    totals = rows.agg(*[F.coalesce(n, F.lit(0)).cast("long").alias(rule) for rule, n in counts.items()])
+    pairs = [x for rule in counts for x in (F.lit(rule), F.col(rule))]
+    return totals.select(F.lit(table).alias("table_name"), F.stack(F.lit(len(counts)), *pairs).alias("rule", "n"))
 
 
 def audit_constraints(quarters: DataFrame, tribes: DataFrame, apps: DataFrame, resources: DataFrame,
                       reservations: DataFrame, bookings: DataFrame) -> DataFrame:
     """Rows breaking each declared rule: keys, required values, links, domains, one current quarter.
 
-    Each table is scanned once for its row-level rules; duplicate rules add one aggregate.
+    Each table is read once for all of its rules; duplicates and the other rules of a table
+    come from the same groups.
     """
     title = F.coalesce(F.col("name"), F.col("label")) if "label" in quarters.columns else F.col("name")
-    q_title = quarters.select(title.alias("title"))
-    many_current = quarters.agg(F.count_if(F.col("is_current")).alias("c")).select(
-        F.when(F.col("c") > 1, F.col("c")).otherwise(0).alias("n"))
-
-    parts = [
-        _rule("quarters", "title_dup", _count_dups(q_title, ["title"])),
-        _rule("quarters", "many_current", many_current),
-    ]
+    dup, current = F.sum("dup"), F.sum("current")
+    parts = [_rules("quarters", _by_key(quarters.withColumn("title", title), ["title"], current=F.count_if("is_current")),
+                    title_dup=dup, many_current=F.when(current > 1, current))]
     for name, dim in (("tribes", tribes), ("apps", apps)):
-        parts.append(_rule(name, "name_null", dim.agg(F.count_if(F.col("name").isNull()).alias("n"))))
-        parts.append(_rule(name, "name_dup", _count_dups(dim, ["name"])))
-    parts.append(_rule("resources", "name_dup", _count_dups(resources, ["name"])))
-    parts.append(_rule("resources", "role_null", resources.agg(F.count_if(F.col("role").isNull()).alias("n"))))
-
-    t_ids = tribes.select(F.col("id").alias("_t"), F.lit(True).alias("_t_ok")).distinct()
-    a_ids = apps.select(F.col("id").alias("_a"), F.lit(True).alias("_a_ok")).distinct()
-    q_ids = quarters.select(F.col("id").alias("_q"), F.lit(True).alias("_q_ok")).distinct()
-    r_ids = resources.select(F.col("id").alias("_r"), F.lit(True).alias("_r_ok")).distinct()
-    rs = (
-        reservations.join(F.broadcast(t_ids), F.col("tribe_id") == F.col("_t"), "left")
-        .join(F.broadcast(a_ids), F.col("app_id") == F.col("_a"), "left")
-        .join(F.broadcast(q_ids), F.col("quarter_id") == F.col("_q"), "left")
-        .join(r_ids, F.col("resource_id") == F.col("_r"), "left")
-    )
-    res_counts = rs.agg(
-        F.count_if(F.col("tribe_id").isNotNull() & F.col("_t_ok").isNull()).alias("tribe_fk"),
-        F.count_if(F.col("app_id").isNotNull() & F.col("_a_ok").isNull()).alias("app_fk"),
-        F.count_if(F.col("resource_id").isNotNull() & F.col("_r_ok").isNull()).alias("resource_fk"),
-        F.count_if(F.col("quarter_id").isNotNull() & F.col("_q_ok").isNull()).alias("quarter_fk"),
-        F.count_if(F.col("reserved_sprints").isNull()).alias("quota_null"),
-        F.count_if((F.col("reserved_sprints") < 0) | (F.col("reserved_sprints") > 6)).alias("quota_range"),
-        F.count_if(~F.coalesce(F.col("assign_type").isin(*TYPES), F.lit(False))).alias("type_domain"),
-    )
-    for rule in ("tribe_fk", "app_fk", "resource_fk", "quarter_fk", "quota_null", "quota_range", "type_domain"):
-        parts.append(_rule("reservations", rule, res_counts.select(F.col(rule).alias("n"))))
-
-    bk = bookings.join(F.broadcast(q_ids), F.col("quarter_id") == F.col("_q"), "left")
-    any_null = F.lit(False)
-    for i in range(1, 7):
-        any_null = any_null | F.col(f"s{i}").isNull()
-    bk_counts = bk.agg(
-        F.count_if(F.col("quarter_id").isNotNull() & F.col("_q_ok").isNull()).alias("quarter_fk"),
-        F.count_if(~F.coalesce(F.col("assignment_type").isin(*TYPES), F.lit(False))).alias("type_domain"),
-        F.count_if(any_null).alias("flag_null"),
-    )
-    for rule in ("quarter_fk", "type_domain", "flag_null"):
-        parts.append(_rule("bookings", rule, bk_counts.select(F.col(rule).alias("n"))))
-    parts.append(_rule("bookings", "key_dup", _count_dups(
-        bookings, ["quarter_id", "tribe_name", "app_name", "resource_name", "role"])))
-
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(_rules(name, _by_key(dim, ["name"], rows=F.count(F.lit(1))),
+                            name_null=F.sum(F.when(F.col("name").isNull(), F.col("rows"))), name_dup=dup))
+    parts.append(_rules("resources", _by_key(resources, ["name"], no_role=F.count_if(F.col("role").isNull())),
+                        name_dup=dup, role_null=F.sum("no_role")))
+
+    def ids(dim: DataFrame, name: str) -> DataFrame:
+        return dim.select(F.col("id").alias(name), F.lit(True).alias(f"{name}_known")).distinct()
+
+    def unknown(name: str) -> Column:
+        return F.col(name).isNotNull() & F.col(f"{name}_known").isNull()
+
+    linked = (reservations.join(F.broadcast(ids(tribes, "tribe_id")), "tribe_id", "left")
+              .join(F.broadcast(ids(apps, "app_id")), "app_id", "left")
+              .join(F.broadcast(ids(quarters, "quarter_id")), "quarter_id", "left")
+              .join(ids(resources, "resource_id"), "resource_id", "left"))
+    quota = F.col("reserved_sprints")
+    parts.append(_rules(
+        "reservations", linked, tribe_fk=F.count_if(unknown("tribe_id")), app_fk=F.count_if(unknown("app_id")),
+        resource_fk=F.count_if(unknown("resource_id")), quarter_fk=F.count_if(unknown("quarter_id")),
+        quota_null=F.count_if(quota.isNull()), quota_range=F.count_if((quota < 0) | (quota > 6)),
+        type_domain=F.count_if(~F.coalesce(F.col("assign_type").isin(*TYPES), F.lit(False)))))
+
+    any_null = reduce(Column.__or__, [F.col(f"s{i}").isNull() for i in range(1, 7)])
+    keyed = _by_key(bookings, ["quarter_id", "tribe_name", "app_name", "resource_name", "role"], rows=F.count(F.lit(1)),
+                    other_type=F.count_if(~F.coalesce(F.col("assignment_type").isin(*TYPES), F.lit(False))),
+                    no_flag=F.count_if(any_null)).join(F.broadcast(ids(quarters, "quarter_id")), "quarter_id", "left")
+    parts.append(_rules("bookings", keyed, quarter_fk=F.sum(F.when(unknown("quarter_id"), F.col("rows"))),
+                        type_domain=F.sum("other_type"), flag_null=F.sum("no_flag"), key_dup=dup))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) for tests.
