@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from sprintbook.jobs import files, requests, streams
+from sprintbook.plans import ingest
 from sprintbook.session import local_path, shared_dir
 from sprintbook.sources.xlsx import read_first_sheet
 from sprintbook.streaming import admission as sa
@@ -115,3 +116,15 @@ def test_ingest_rerun_adds_nothing(spark, data_dir):
     bad = spark.read.parquet(f"{work}/quarantine")
     assert bad.where(F.col("status") == "ok").count() == 0
     assert bad.count() == twice.where(F.col("status") != "ok").count()
+
+
+def test_many_delivered_files_land_together(spark, data_dir):
+    """Files that have piled up share a batch; a row that a stopped run left in the table is not landed again."""
+    root, work = os.path.join(data_dir, "sf0.001"), _work(spark, "pile")
+    _split_log(root, f"{work}/incoming", 5)
+    log = Tables(spark, root).booking_requests.distinct()
+    log.where("seq < 500").withColumn("status", F.lit("ok")).write.partitionBy("quarter_id").parquet(f"{work}/table")
+    ingest.ingest_request_log(spark, f"{work}/incoming", "*.parquet", f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint")
+    landed = ingest.read_ingested(spark, f"{work}/table")
+    assert landed.count() == log.count() == landed.select("seq").distinct().count()
+    assert len([f for f in os.listdir(local_path(f"{work}/checkpoint/table/commits")) if f.isdigit()]) == 1
