@@ -128,3 +128,21 @@ def test_many_delivered_files_land_together(spark, data_dir):
     landed = ingest.read_ingested(spark, f"{work}/table")
     assert landed.count() == log.count() == landed.select("seq").distinct().count()
     assert len([f for f in os.listdir(local_path(f"{work}/checkpoint/table/commits")) if f.isdigit()]) == 1
+
+
+def test_one_call_decides_many_resources():
+    """Invented requests of two people: each has a ledger and a last seq of its own, which later calls go on from."""
+    def requests(*rows):
+        fixed = {"quarter_id": 9, "rtype": "R", "ts": pd.Timestamp("2026-01-01"), "kind": "add", "valid": True, "id": None, "tribe_name": "Risk",
+                 "app_name": "Pay", "role": "Tester", "type": "Shared", "cap": 1, "sent": 0}
+        return pd.DataFrame([fixed | {"resource_name": name, "seq": seq, "mask": mask} for name, seq, mask in rows])
+
+    ledgers = {}
+    first = sa._decide_rows(requests(("Ann", 3, 2), ("Bo", 2, 1), ("Ann", 1, 1), ("Ann", 1, 1)), ledgers, 100, 3)
+    assert sorted(zip(first["seq"], first["status"])) == [(1, "created"), (1, "late"), (2, "created"), (3, "over_cap")]
+    later = sa._decide_rows(requests(("Bo", 3, 1), ("Ann", 3, 1)), ledgers, 100, 3)
+    assert list(zip(later["resource_name"], later["status"])) == [(None, "late"), ("Bo", "updated")]
+
+
+def test_a_backlog_takes_few_batches():
+    assert [sa.files_per_batch(n) for n in (1, 8, 9, 800)] == [1, 1, 2, 100]
