@@ -1,6 +1,7 @@
 """Exports read back exactly; approximations stay within their bounds; streams survive restarts."""
 
 import os
+import tracemalloc
 import uuid
 
 import pandas as pd
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from sprintbook.jobs import files, requests, streams
 from sprintbook.plans import ingest
 from sprintbook.session import local_path, shared_dir
-from sprintbook.sources.xlsx import read_first_sheet
+from sprintbook.sources.xlsx import read_first_sheet, write_workbook
 from sprintbook.streaming import admission as sa
 from sprintbook.tables import Tables
 
@@ -40,6 +41,15 @@ def test_empty_export_fails(spark, data_dir):
     raise AssertionError("an empty selection must fail")
 
 
+def test_a_long_sheet_is_not_held_as_text():
+    tracemalloc.start()
+    content = write_workbook("long", ["a", "b"], ([f"row {i}", "x" * 500] for i in range(20_000)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4_000_000  # the sheet's text has over 10 MB
+    assert read_first_sheet(content)[-1] == ["row 19999", "x" * 500]
+
+
 def test_workbooks_read_back(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     books = files.export_booking_workbooks(spark, root).collect()
