@@ -1,5 +1,10 @@
 """Request body parsing on made-up payloads, including malformed ones."""
 
+from datetime import datetime
+
+import pyarrow as pa
+
+from sprintbook.operators.admission import fold_function, resolve_log
 from sprintbook.operators.requests import normalize_requests
 
 ROWS = [
@@ -16,8 +21,6 @@ ROWS = [
 
 
 def test_normalize(spark):
-    from datetime import datetime
-
     df = spark.createDataFrame([(s, datetime(2026, 1, 1), 1, k, t, b) for s, k, t, b in ROWS],
                                "seq bigint, ts timestamp_ntz, quarter_id int, kind string, target_id bigint, body string")
     got = {r.seq: r for r in normalize_requests(df).collect()}
@@ -33,3 +36,22 @@ def test_normalize(spark):
     assert got[8].valid and got[8].booking_id == 9 and got[8].resource_id == 4
     assert flags(got[8]) == (False, True, False, None, None, None)
     assert got[9].valid and flags(got[9]) == (False,) * 6
+
+
+def test_a_kind_needs_only_its_own_lookup(spark):
+    log = spark.createDataFrame([(1, datetime(2026, 1, 1), 9, "edit", 7, "{}"), (2, datetime(2026, 1, 1), 9, "add", 5, '{"sprints": [2]}')],
+                                "seq bigint, ts timestamp_ntz, quarter_id int, kind string, target_id bigint, body string")
+    adds = spark.createDataFrame([(5, 9, "Ann", "Risk", "Pay", "Tester", "Shared", 3, 1)],
+                                 "reservation_id bigint, quarter_id int, a_res string, a_tribe string, a_app string, a_role string, a_type string, a_cap int, a_rid bigint")
+    found = resolve_log(log, {"adds": adds}, ("add",)).collect()
+    assert [(r.seq, r.resource_name, r.tribe_name, r.cap, r.want, r.target_id) for r in found] == [(2, "Ann", "Risk", 3, 2, 5)]
+
+
+def test_a_repeated_delivery_is_decided_once():
+    """Made-up adds of one person, the first delivered twice."""
+    fixed = {"quarter_id": 9, "resource_name": "Ann", "rtype": "R", "kind": "add", "valid": True, "id": 5, "tribe_name": "Risk", "app_name": "Pay",
+             "role": "Tester", "type": "Shared", "mask": 1, "sent": 0, "edited": None, "ts": datetime(2026, 1, 1), "cap": 3, "_salt": 0}
+    rows = pa.RecordBatch.from_pylist([fixed | {"seq": seq, "ord": seq} for seq in (1, 1, 2)])
+    decided = pa.Table.from_batches(fold_function(100)(iter([rows.slice(0, 1), rows.slice(1)]))).to_pylist()
+    assert [(r["seq"], r["status"]) for r in decided if r["out"] == "D"] == [(1, "created"), (2, "updated")]
+    assert [r["updated_at"] for r in decided if r["out"] == "B"] == [datetime(2026, 1, 1)]
