@@ -154,5 +154,13 @@ def test_one_call_decides_many_resources():
     assert list(zip(later["resource_name"], later["status"])) == [(None, "late"), ("Bo", "updated")]
 
 
+def test_requests_come_as_text():
+    """An invented request, with quotes and without a cap, is read back from its text."""
+    text = '{"quarter_id":9,"resource_name":"Ann \\"A\\"","seq":4,"ts":"2026-01-01 10:00:00.000001","valid":true}'
+    frame = sa._request_frame(iter([pd.DataFrame({"request": [text]}), pd.DataFrame({"request": [text]})]))
+    assert len(frame) == 2 and frame["ts"][1] == pd.Timestamp("2026-01-01 10:00:00.000001")
+    assert (frame["resource_name"][0], frame["seq"][0], frame["valid"][0], frame["cap"][0]) == ('Ann "A"', 4, True, None)
+
+
 def test_a_backlog_takes_few_batches():
     assert [sa.files_per_batch(n) for n in (1, 8, 9, 800)] == [1, 1, 2, 100]
