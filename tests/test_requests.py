@@ -6,6 +6,7 @@ import pyarrow as pa
 
 from sprintbook.operators.admission import fold_function, resolve_log
 from sprintbook.operators.requests import normalize_requests
+from sprintbook.tables import SCHEMAS
 
 ROWS = [
     (1, "add", 5, '{"sprints": [2, 1, 2]}'),
@@ -55,3 +56,13 @@ def test_a_repeated_delivery_is_decided_once():
     decided = pa.Table.from_batches(fold_function(100)(iter([rows.slice(0, 1), rows.slice(1)]))).to_pylist()
     assert [(r["seq"], r["status"]) for r in decided if r["out"] == "D"] == [(1, "created"), (2, "updated")]
     assert [r["updated_at"] for r in decided if r["out"] == "B"] == [datetime(2026, 1, 1)]
+
+
+def test_fractions_are_told_from_whole_numbers_without_reading_all_bodies_twice(spark):
+    """Made-up edits; only the second needs its numbers as written."""
+    log = spark.createDataFrame([(1, datetime(2026, 1, 1), 9, "edit", 7, '{"s1": 2, "s2": "2"}'), (2, datetime(2026, 1, 1), 9, "edit", 7, '{"s1": 2.0, "s2": 2}')],
+                                SCHEMAS["booking_requests"])
+    parsed = normalize_requests(log)
+    assert [(r.s1, r.s2) for r in parsed.orderBy("seq").collect()] == [(True, False), (False, True)]
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1 and plan.count("variant_get") < 40
