@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pyarrow as pa
 
-from sprintbook.operators.admission import fold_function, resolve_log
+from sprintbook.operators.admission import fold_function, incoming_bookings, merge_bookings, resolve_log
 from sprintbook.operators.requests import normalize_requests
 from sprintbook.tables import SCHEMAS
 
@@ -66,3 +66,22 @@ def test_fractions_are_told_from_whole_numbers_without_reading_all_bodies_twice(
     assert [(r.s1, r.s2) for r in parsed.orderBy("seq").collect()] == [(True, False), (False, True)]
     plan = parsed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1 and plan.count("variant_get") < 40
+
+
+def test_merge_reads_the_log_once_and_keeps_every_rule(spark, tmp_path):
+    """Made-up adds: two for a booked key through two reservations, stamped alike, and one for a new key."""
+    at = datetime(2026, 1, 1)
+    spark.createDataFrame([(1, at, 9, "add", 5, '{"sprints": [1]}'), (2, at, 9, "add", 6, '{"sprints": [2]}'), (2, at, 9, "add", 6, '{"sprints": [2]}'),
+                           (3, at, 9, "add", 7, '{"sprints": [3]}'), (4, at, 9, "add", 8, '{"sprints": [3]}')], SCHEMAS["booking_requests"]).write.parquet(f"{tmp_path}/log")
+    log = spark.read.schema(SCHEMAS["booking_requests"]).parquet(f"{tmp_path}/log")
+    reservations = spark.createDataFrame([(i, 9, 1, 1, tribe, app, 1, "Ann", "Tester", kind, 3) for i, tribe, app, kind in
+                                          ((5, "Risk", "Pay", "Shared"), (6, "Risk", "Bill", "Dedicated"), (7, "Care", "Desk", "Shared"))], SCHEMAS["reservations"])
+    resources = spark.createDataFrame([(1, "Ann", "Tester")], SCHEMAS["resources"])
+    off = (False,) * 6
+    bookings = spark.createDataFrame([(i, 9, "Risk", "Own", "Ann", "Tester", "Shared", *off, True, None) for i in (10, 11)], SCHEMAS["bookings"])
+    merged = merge_bookings(bookings, incoming_bookings(log, reservations, resources))
+    assert [(r.id, r.tribe_name, r.app_name, r.assignment_type, r.s1, r.s2, r.s3, r.edited, r.updated_at) for r in merged.orderBy("id").collect()] == [
+        (10, "Risk", "Own", "Dedicated", True, True, False, True, at), (11, "Risk", "Own", "Shared", False, False, False, True, None),
+        (15, "Care", "Desk", "Shared", False, False, True, False, at)]
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("FileScan") + plan.count("Relation [") == 1 and plan.count("parseJson") == 1
