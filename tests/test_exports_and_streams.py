@@ -164,3 +164,21 @@ def test_requests_come_as_text():
 
 def test_a_backlog_takes_few_batches():
     assert [sa.files_per_batch(n) for n in (1, 8, 9, 800)] == [1, 1, 2, 100]
+
+
+def test_state_stores_follow_the_cores(spark, data_dir):
+    """A session with many shuffle partitions doesn't make a stream open as many state stores for every batch."""
+    t, work = Tables(spark, os.path.join(data_dir, "sf0.001")), _work(spark, "stores")
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    sa.deliver_in_order(t.booking_requests.where("seq < 200"), f"{work}/inbox")
+    spark.conf.set(name, "64")
+    try:
+        sa.run_admission(spark, f"{work}/inbox", "*.parquet", t.reservations, t.resources, t.tribes, t.bookings,
+                         f"{work}/decisions", f"{work}/checkpoint")
+        assert spark.conf.get(name) == "64"
+    finally:
+        spark.conf.set(name, before)
+    stores = [f for f in os.listdir(local_path(f"{work}/checkpoint/state/0")) if f.isdigit()]
+    assert len(stores) == 2 * spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(f"{work}/decisions").count() == t.booking_requests.where("seq < 200").count()
